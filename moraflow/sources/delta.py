@@ -18,17 +18,11 @@ REJECT_REASONS = ("field_count", "not_a_number", "out_of_range", "too_long")
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _field(fields: Column, i: int) -> Column:
-    value = fields.getItem(i)
-    return F.when(value != "", value)
-
-
-def _number_checks(value: Column, low: int, high: int) -> tuple[Column, Column]:
+def _number_checks(value: Column, number: Column, low: int, high: int) -> tuple[Column, Column]:
     """(not a base-10 integer, outside [low, high]) for a non-null field; digits only, no trimming."""
-    not_number = value.isNotNull() & ~value.rlike(_INTEGER)
-    as_decimal = value.try_cast("decimal(38,0)")
-    out_of_range = (value.isNotNull() & value.rlike(_INTEGER)
-                    & (as_decimal.isNull() | (as_decimal < low) | (as_decimal > high)))
+    is_integer = value.rlike(_INTEGER)
+    not_number = value.isNotNull() & ~is_integer
+    out_of_range = value.isNotNull() & is_integer & (number.isNull() | (number < low) | (number > high))
     return not_number, out_of_range
 
 
@@ -42,29 +36,39 @@ def parse_delta_lines(lines: DataFrame) -> DataFrame:
     ``too_long`` (account over 10, service over 12 characters after removing trailing spaces).
     An empty field is null and passes. Accepted rows carry typed values and a null reason; rejected
     rows carry null typed values and keep their ``line``.
+
+    The split and the numeric conversions are projected once, so every check reads columns.
     """
-    fields = F.split(F.col("line"), r"\|", -1)
-    sistema, cliente, cuenta, servicio, estado = (_field(fields, i) for i in range(DELTA_FIELD_COUNT))
-    sis_nan, sis_oor = _number_checks(sistema, 0, 255)
-    cli_nan, cli_oor = _number_checks(cliente, -(2**31), 2**31 - 1)
-    est_nan, est_oor = _number_checks(estado, 0, 255)
-    reason = (F.when(F.size(fields) != DELTA_FIELD_COUNT, F.lit("field_count"))
+    split = lines.filter(F.col("line") != "").withColumn("_f", F.split(F.col("line"), r"\|", -1))
+    names = ("_sistema", "_cliente", "_cuenta", "_servicio", "_estado")
+    fields = split.select(
+        "path", "run_date", "line_no", "line", F.size("_f").alias("_n"),
+        *[F.when(F.get("_f", i) != "", F.get("_f", i)).alias(n) for i, n in enumerate(names)])
+    numbers = fields.select(
+        "*", *[F.col(n).try_cast("decimal(38,0)").alias(f"{n}_num") for n in ("_sistema", "_cliente", "_estado")])
+    sis_nan, sis_oor = _number_checks(F.col("_sistema"), F.col("_sistema_num"), 0, 255)
+    cli_nan, cli_oor = _number_checks(F.col("_cliente"), F.col("_cliente_num"), -(2**31), 2**31 - 1)
+    est_nan, est_oor = _number_checks(F.col("_estado"), F.col("_estado_num"), 0, 255)
+    reason = (F.when(F.col("_n") != DELTA_FIELD_COUNT, F.lit("field_count"))
               .when(sis_nan, F.lit("not_a_number")).when(sis_oor, F.lit("out_of_range"))
               .when(cli_nan, F.lit("not_a_number")).when(cli_oor, F.lit("out_of_range"))
-              .when(F.char_length(F.rtrim(cuenta)) > ACCOUNT_MAX_CHARS, F.lit("too_long"))
-              .when(F.char_length(F.rtrim(servicio)) > SERVICE_MAX_CHARS, F.lit("too_long"))
+              .when(F.char_length(F.rtrim("_cuenta")) > ACCOUNT_MAX_CHARS, F.lit("too_long"))
+              .when(F.char_length(F.rtrim("_servicio")) > SERVICE_MAX_CHARS, F.lit("too_long"))
               .when(est_nan, F.lit("not_a_number")).when(est_oor, F.lit("out_of_range")))
-    parsed = lines.filter(F.col("line") != "").withColumn("reject_reason", reason)
+    checked = numbers.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return parsed.select(
+    row = F.struct(
         "path", "run_date", "line_no",
-        F.when(ok, sistema.try_cast("decimal(38,0)").try_cast("smallint")).alias("cod_sistema"),
-        F.when(ok, cliente.try_cast("decimal(38,0)").try_cast("bigint")).alias("cod_cliente"),
-        F.when(ok, cuenta).alias("cod_cuenta"),
-        F.when(ok, servicio).alias("cod_servicio"),
-        F.when(ok, estado.try_cast("decimal(38,0)").try_cast("smallint")).alias("cod_estado"),
+        F.when(ok, F.col("_sistema_num").try_cast("smallint")).alias("cod_sistema"),
+        F.when(ok, F.col("_cliente_num").try_cast("bigint")).alias("cod_cliente"),
+        F.when(ok, F.col("_cuenta")).alias("cod_cuenta"),
+        F.when(ok, F.col("_servicio")).alias("cod_servicio"),
+        F.when(ok, F.col("_estado_num").try_cast("smallint")).alias("cod_estado"),
         "reject_reason", "line",
     )
+    # Emitting the row through a generator keeps later filters on the reason (accepted or rejected
+    # lines) above the checks; pushed below, the optimizer would inline and repeat every check.
+    return checked.select(F.inline(F.array(row)))
 
 
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
