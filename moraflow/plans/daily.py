@@ -149,9 +149,8 @@ def check_feeds(t: Tables, day: dt.date) -> str | None:
     if gate is None or not gate["ready"]:
         return "feeds not ready"
     day_archives = t.debt_archives.filter(F.col("run_date") == F.lit(day))
-    status = (archives.archive_members(day_archives).groupBy("path")
-              .agg(F.bool_and("readable").alias("ok"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum((~F.col("ok")).cast("int")).alias("bad")).first())
+    status = (archives.archive_status(day_archives)
+              .agg(F.count(F.lit(1)).alias("n"), F.sum((~F.col("readable")).cast("int")).alias("bad")).first())
     if not status or status["n"] == 0:
         return "no debt archive"
     if status["bad"]:

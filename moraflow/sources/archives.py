@@ -33,6 +33,11 @@ MEMBER_SCHEMA = StructType([
     StructField("lines", LongType()), StructField("overwritten", BooleanType()),
 ])
 
+STATUS_SCHEMA = StructType([
+    StructField("path", StringType()), StructField("run_date", DateType()),
+    StructField("readable", BooleanType()),
+])
+
 LINE_SCHEMA = StructType([
     StructField("path", StringType()), StructField("run_date", DateType()),
     StructField("member", StringType()), StructField("line_no", IntegerType()),
@@ -113,6 +118,16 @@ def _inventory(batches):
     yield _batch(cols, arrow_schema)
 
 
+def _status(batches):
+    arrow_schema = pa.schema([("path", pa.string()), ("run_date", pa.date32()), ("readable", pa.bool_())])
+    cols = {name: [] for name in arrow_schema.names}
+    for path, run_date, content in _rows(batches):
+        cols["path"].append(path)
+        cols["run_date"].append(run_date)
+        cols["readable"].append(_open_verified(content) is not None)
+    yield _batch(cols, arrow_schema)
+
+
 def _lines(batches):
     arrow_schema = pa.schema([("path", pa.string()), ("run_date", pa.date32()),
                               ("member", pa.string()), ("line_no", pa.int32()),
@@ -148,6 +163,11 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return zip_archives(archives).mapInArrow(_inventory, MEMBER_SCHEMA)
 
 
+def archive_status(archives: DataFrame) -> DataFrame:
+    """One row per '.zip' archive: ``path, run_date, readable`` (verified, nothing else decoded)."""
+    return zip_archives(archives).mapInArrow(_status, STATUS_SCHEMA)
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """One row per line of every kept member of every readable archive:
     ``path, run_date, member (base name), line_no (1-based), line``."""
