@@ -106,9 +106,11 @@ def contact_match_coverage(restamped: DataFrame, debtors: DataFrame,
 def approx_distinct_phones_by_system(services: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Estimated distinct non-null phones (trailing spaces ignored) per source system, from a theta
     sketch: exact up to 2^lg_entries distinct phones, about 0.8% relative error beyond."""
+    # the sketch skips empty strings, so every phone gets the same one-character prefix: distinct
+    # phones stay distinct and a blank phone still counts
+    phone = F.concat(F.lit("#"), key_text("telefono"))
     return (services.groupBy("cod_sistema")
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(key_text("telefono"), lg_entries))
-                 .cast("double").alias("phones")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(phone, lg_entries)).cast("double").alias("phones")))
 
 
 def approx_link_fanout_quantiles(customers: DataFrame, quantiles: Sequence[float] = FANOUT_QUANTILES,
