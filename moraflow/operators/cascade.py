@@ -61,7 +61,7 @@ def restamp_contacts(contacts: DataFrame, debtors: DataFrame, pair_flags: DataFr
         F.col("tipo_estado").alias("status_before"),
         cascade_status(F.col("tipo_estado"), flags, rules).alias("status_after"),
         *[F.col(rule_flag(r)).alias(r.flag) for r in rules])
-    others = collapse_copies(contacts.filter(~is_phone_contact()), ["detalle_id"])
+    others = collapse_copies(contacts.filter(~is_phone_contact()), ["detalle_id"], all_columns=False)
     other_rows = others.select(
         *contact_cols, "copies", F.lit(None).cast("bigint").alias("cod_luna"),
         F.lit(None).cast("string").alias("telef"),

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 COPIES = "copies"
 
 
-def collapse_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def collapse_copies(df: DataFrame, keys: Sequence[str], all_columns: bool = True) -> DataFrame:
     """One row per ``keys`` with a ``copies`` count, for tables whose rows equal in ``keys`` are
-    exact copies. Aggregated map-side first; column order is kept."""
+    exact copies. Column order is kept.
+
+    Because the copies are exact, grouping by every column (``all_columns``) gives the same rows as
+    grouping by ``keys`` and keeps the aggregate a hash aggregate, with no sort; use it when the
+    columns are needed downstream anyway. Otherwise the other columns are taken with ``first``,
+    which the optimizer drops for columns nobody reads. A partitioning on the keys, or on a subset
+    such as a preceding join key, is reused either way."""
     rest = [c for c in df.columns if c not in keys]
-    collapsed = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest],
-                                      F.count(F.lit(1)).alias(COPIES))
+    if all_columns:
+        collapsed = df.groupBy(*keys, *rest).agg(F.count(F.lit(1)).alias(COPIES))
+    else:
+        collapsed = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias(COPIES))
     return collapsed.select(*df.columns, COPIES)
 
 

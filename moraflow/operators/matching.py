@@ -53,15 +53,22 @@ def qualified_service_lines(debtors: DataFrame, customers: DataFrame, systems: D
                         .join(known_systems, "cod_sistema", "left_semi")
                         .join(links, "cod_luna", "left_semi")
                         .select("cod_sistema", "cod_cliente", "cod_luna").distinct())
-    account_keys = accounts.select("cod_sistema", "cod_cliente",
-                                   key_text("cod_cuenta").alias("cod_cuenta"))
     lines = (services
              .filter(F.col("telefono").isNotNull() & F.col("cod_estado").isin(*rule_states))
              .join(known_states, "cod_estado", "left_semi")
              .select("cod_sistema", "cod_cliente", key_text("cod_cuenta").alias("cod_cuenta"),
                      "cod_servicio", "cod_estado", key_text("telefono").alias("telefono")))
-    return (lines.join(account_keys, ["cod_sistema", "cod_cliente", "cod_cuenta"], "left_semi")
-            .join(linked_customers, ["cod_sistema", "cod_cliente"], "inner"))
+    # accounts meet their linked customers first (dimension-sized), so the service lines are
+    # shuffled once, by account, instead of once by account and again by customer
+    return lines.join(linked_accounts(accounts, linked_customers, "cod_cuenta"),
+                      ["cod_sistema", "cod_cliente", "cod_cuenta"], "inner")
+
+
+def linked_accounts(accounts: DataFrame, linked_customers: DataFrame, name: str) -> DataFrame:
+    """Distinct account keys (text without trailing spaces, as column ``name``) of linked customers,
+    with the customer's link: ``cod_sistema, cod_cliente, <name>, cod_luna``."""
+    keys = accounts.select("cod_sistema", "cod_cliente", key_text("cod_cuenta").alias(name)).distinct()
+    return keys.join(linked_customers, ["cod_sistema", "cod_cliente"], "inner")
 
 
 def state_group_flags(state: Column, rules: Sequence[StatusRule] = STATUS_RULES) -> list[Column]:
