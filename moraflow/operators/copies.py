@@ -27,7 +27,28 @@ def collapse_copies(df: DataFrame, keys: Sequence[str], all_columns: bool = True
     return collapsed.select(*df.columns, COPIES)
 
 
-def expand_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Repeat each row ``copies`` times (a narrow step, no shuffle) and keep ``columns``."""
-    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(COPIES).cast("int"))))
-            .select(*columns))
+# A row standing for more copies than this is expanded in chunks spread over many tasks.
+EXPAND_CHUNK = 100_000
+
+
+def expand_copies(df: DataFrame, columns: Sequence[str], chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeat each row ``copies`` times and keep ``columns``.
+
+    Ordinary rows expand where they are (a narrow step). A row with more than ``chunk`` copies is
+    first cut into chunk-sized pieces, only those few piece rows are spread over the cluster, and
+    each piece expands in its own task, so one heavily repeated row never lands in a single task.
+    """
+    copies = F.col(COPIES).cast("bigint")
+    light = (df.filter(copies <= chunk)
+             .select(*columns, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_c"))
+             .select(*columns))
+    pieces = F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / chunk).cast("bigint")),
+                         lambda i: F.least(F.lit(chunk).cast("bigint"), copies - i * chunk))
+    # the pieces are spread by a hash of the row and the piece number: deterministic, so a retried
+    # task gets exactly the same pieces
+    heavy = (df.filter(copies > chunk)
+             .select(*columns, F.posexplode(pieces).alias("_i", "_n"))
+             .repartition(F.xxhash64(*columns, "_i"))
+             .select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_c"))
+             .select(*columns))
+    return light.unionByName(heavy)

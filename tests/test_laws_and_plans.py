@@ -102,3 +102,14 @@ def test_link_fanout_quantiles(spark, sf001):
         lo, hi = n.index(r["customers"]), len(n) - n[::-1].index(r["customers"])
         target = q * len(n)
         assert lo - 0.01 * len(n) <= target <= hi + 0.01 * len(n)
+
+
+def test_expand_copies_splits_heavy_rows(spark):
+    from moraflow.operators.copies import collapse_copies, expand_copies
+
+    rows = [(1, "a")] * 25 + [(2, "b")] * 3 + [(3, None)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    collapsed = collapse_copies(df, ["k"])
+    assert sorted((r["k"], r["copies"]) for r in collapsed.collect()) == [(1, 25), (2, 3), (3, 1)]
+    expanded = expand_copies(collapsed, ["k", "v"], chunk=4)
+    assert sorted(map(tuple, expanded.collect()), key=repr) == sorted(rows, key=repr)
