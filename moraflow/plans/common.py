@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraflow.sources.tables import Tables
@@ -31,7 +30,3 @@ def resolve_run_date(t: Tables, run_date=None) -> dt.date:
     if latest is None:
         raise ValueError("no delta lines to choose a run date from")
     return latest
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)

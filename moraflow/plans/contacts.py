@@ -11,7 +11,6 @@ from moraflow.config import EXCLUDED_DEBTORS, STATUS_RULES, StatusRule
 from moraflow.functions import normalize_phone
 from moraflow.operators import filters, matching
 from moraflow.operators.cascade import restamp_contacts
-from moraflow.operators.copies import collapse_copies
 from moraflow.sources.tables import Tables
 
 
@@ -155,7 +154,3 @@ def excluded_debtor_spillover(spark: SparkSession, root: str,
     return (result.filter(F.col("moroso").isin(*ids)
                           & ~F.col("status_before").eqNullSafe(F.col("status_after")))
             .select("detalle_id", "moroso", "cod_luna", "status_before", "status_after"))
-
-
-def contacts_collapsed(t: Tables) -> DataFrame:
-    return collapse_copies(t.detalle_moroso, ["detalle_id"])

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from moraflow.config import STATUS_RULES
 from moraflow.operators import feeds, runs, updates, validation
@@ -35,6 +36,8 @@ DebtStep = Callable[[DataFrame, dt.date], DataFrame | None]
 
 @dataclass
 class DayOutcome:
+    """What one date's job did: whether it applied, why not, and the folders it wrote."""
+
     run_date: dt.date
     applied: bool
     reason: str | None = None
@@ -122,8 +125,6 @@ def contact_result(spark: SparkSession, outcome: DayOutcome) -> DataFrame:
 def _empty_contacts(spark: SparkSession) -> DataFrame:
     schema = TABLE_SCHEMAS["detalle_moroso"]
     fields = {f.name: f for f in schema.fields}
-    from pyspark.sql.types import StructField, StructType
-
     return spark.createDataFrame([], StructType([
         fields["detalle_id"], fields["moroso"],
         StructField("status_before", fields["tipo_estado"].dataType),

@@ -80,10 +80,6 @@ def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo):
             yield raw.decode("utf-8", errors="replace")
 
 
-def _columns(schema: StructType) -> dict[str, list]:
-    return {field.name: [] for field in schema.fields}
-
-
 def _batch(cols: dict[str, list], arrow_schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
