@@ -126,3 +126,20 @@ def test_stage_seconds_truncate_first(spark):
         "run_id bigint, run_date date, attempt int, stage string, mark_seq int, ts timestamp_ntz")
     first = runs.stage_durations(marks).orderBy("mark_seq").first()
     assert first["seconds"] == 2 and first["next_stage"] == "b"
+
+
+def test_local_times_ignore_the_session_zone(spark):
+    from moraflow.functions import clock_12h, truncate_to_second
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on the day New York skips from 02:00 to 03:00: a valid local date-time all the same
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 0, 500000),),
+                                    (dt.datetime(2025, 6, 2, 0, 5, 9),), (dt.datetime(2025, 6, 2, 12, 0, 0),)],
+                                   "ts timestamp_ntz")
+        got = [tuple(r) for r in df.select(truncate_to_second("ts"), clock_12h("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(dt.datetime(2025, 3, 9, 2, 30), "02:30:00 AM"), (dt.datetime(2025, 6, 2, 0, 5, 9), "12:05:09 AM"),
+                   (dt.datetime(2025, 6, 2, 12, 0, 0), "12:00:00 PM")]
