@@ -71,18 +71,20 @@ def parse_delta_lines(lines: DataFrame) -> DataFrame:
     return checked.select(F.inline(F.array(row)))
 
 
-def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, glob: str | None = None,
+                    encoding: str = "UTF-8") -> DataFrame:
     """Read text files as ``(path, run_date, line_no, line)`` rows, one per line.
 
-    Each file is one row of the binary-file source, decoded and split into lines on the executor
-    (JVM-side), so line numbers are exact within the file. Lines end at CRLF or LF. ``run_date`` is
-    taken from a ``yyyy-MM-dd`` folder in the path when there is one.
+    Each file is one row of the binary-file source, decoded (``encoding``: any charset Spark's
+    ``decode`` knows, such as UTF-8 or ISO-8859-1) and split into lines on the executor (JVM-side),
+    so line numbers are exact within the file. Lines end at CRLF or LF. ``run_date`` is taken from a
+    ``yyyy-MM-dd`` folder in the path when there is one.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path)
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.decode(F.col("content"), encoding)
     pieces = files.select(
         F.col("path"),
         F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1).alias("day"),
@@ -97,3 +99,18 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
     )
+
+
+def delimited_delta_scan(spark: SparkSession, path: str, glob: str = "MASTER_SERVICIO_DELTA_*.txt",
+                         encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """Scan landed delta files into ``(accepted, rejected)``.
+
+    Accepted rows carry the five typed columns with their file, run date and line number; rejected
+    rows keep their line text and the reason. Whether a date may be applied (at most 10 rejected
+    lines, no null or repeated key) is decided by the daily jobs from these two sets.
+    """
+    parsed = parse_delta_lines(read_text_lines(spark, path, glob, encoding))
+    accepted = parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "line")
+    rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "path", "run_date", "line_no", "line", "reject_reason")
+    return accepted, rejected

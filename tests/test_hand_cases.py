@@ -143,3 +143,24 @@ def test_local_times_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(dt.datetime(2025, 3, 9, 2, 30), "02:30:00 AM"), (dt.datetime(2025, 6, 2, 0, 5, 9), "12:05:09 AM"),
                    (dt.datetime(2025, 6, 2, 12, 0, 0), "12:00:00 PM")]
+
+
+def normalize_rule(text):
+    """The phone rule in plain Python: trim spaces, drop one leading '0' or '#' and keep 15 more."""
+    if text is None:
+        return None
+    trimmed = text.strip(" ")
+    if trimmed[:1] in ("0", "#"):
+        return trimmed[1:16].rstrip(" ")
+    return trimmed
+
+
+def test_phone_normalize_matches_the_rule_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = [" ", " ", "0", "#", "\t", "9", "1", "+", "-", "ñ", "x"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, raw string")
+    got = {r["i"]: r["telef"] for r in df.select("i", normalize_phone("raw").alias("telef")).collect()}
+    assert all(got[i] == normalize_rule(t) for i, t in enumerate(texts))

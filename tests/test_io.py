@@ -101,3 +101,16 @@ def test_landed_archives_reader(spark, scratch):
     landed = archives.read_landed_archives(spark, os.path.join(scratch, "landing"))
     assert [r["run_date"] for r in landed.collect()] == [DAY]
     assert archives.archive_lines(landed).filter(F.col("line") == "1").count() == 1
+
+
+def test_delimited_delta_scan_with_latin1_file(spark, scratch):
+    from moraflow.sources.delta import delimited_delta_scan
+
+    folder = os.path.join(scratch, "landing", "2025-06-03", "b000")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "MASTER_SERVICIO_DELTA_0306.txt"), "wb") as f:
+        f.write("1|10|AÑ|S1|20\r\n1|10|A|S2|999\r\n".encode("latin-1"))
+    accepted, rejected = delimited_delta_scan(spark, os.path.join(scratch, "landing"), encoding="ISO-8859-1")
+    assert [(r["cod_cuenta"], r["cod_estado"], r["run_date"]) for r in accepted.collect()] == \
+        [("AÑ", 20, dt.date(2025, 6, 3))]
+    assert [(r["line_no"], r["reject_reason"]) for r in rejected.collect()] == [(2, "out_of_range")]
