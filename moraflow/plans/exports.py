@@ -10,8 +10,8 @@ from moraflow.operators import export
 from moraflow.operators.sizing import broadcast_if_small
 from moraflow.plans.common import as_date
 from moraflow.session import run_dir
-from moraflow.sinks import storage
-from moraflow.sinks.text import LINE_SEPARATOR, read_report_lines, report_text_export as write_report
+from moraflow.sinks.text import LINE_SEPARATOR, read_report_lines, report_text_export_by
+from moraflow.sinks.text import report_text_export as write_report
 from moraflow.sources.tables import Tables
 
 
@@ -76,21 +76,12 @@ def export_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def write_reports_per_run_date(spark: SparkSession, lines: DataFrame, report_map: DataFrame,
                                out_dir: str) -> str:
-    """Write one report file per run date under ``out_dir/run_date=<d>/<file_name>``.
-
-    One parallel job writes every date's part files; each date's parts are then streamed into its
-    named file. Dates without rows get an empty file.
-    """
-    staging = f"{out_dir}/_staging"
-    (lines.select(F.col("line").alias("value"), F.col("run_date").cast("string").alias("run_date"))
-     .write.partitionBy("run_date").option("lineSep", LINE_SEPARATOR).text(staging))
+    """Write one report file per run date under ``out_dir/run_date=<d>/<file_name>``; run dates
+    without rows get an empty file."""
     # the map holds one row per run date: a calendar, small by construction
-    for row in report_map.select(F.col("run_date").cast("string").alias("d"), "file_name").collect():
-        folder = f"{staging}/run_date={row['d']}"
-        parts = [f"{folder}/{n}" for n in storage.list_names(spark, folder) if n.startswith("part-")]
-        storage.concatenate(spark, parts, f"{out_dir}/run_date={row['d']}/{row['file_name']}")
-    storage.remove_own(spark, staging)
-    return out_dir
+    names = [(row["d"], row["file_name"]) for row in
+             report_map.select(F.col("run_date").cast("string").alias("d"), "file_name").collect()]
+    return report_text_export_by(lines, "run_date", names, out_dir)
 
 
 def multi_date_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

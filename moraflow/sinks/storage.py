@@ -24,22 +24,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
-    """Stream ``parts`` one after another into a new file ``target`` (JVM streams, bounded memory)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs, jtarget = _fs(spark, target)
-    out = fs.create(jtarget, False)
-    try:
-        for part in parts:
-            src_fs, jsrc = _fs(spark, part)
-            stream = src_fs.open(jsrc)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
 
 
 def replace(spark: SparkSession, source: str, target: str) -> None:
@@ -51,7 +39,9 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     rename = jvm.org.apache.hadoop.fs.Options.Rename
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context.rename(jsrc, jvm.org.apache.hadoop.fs.Path(target), options)
+    jtarget = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(jtarget.getParent())
+    context.rename(jsrc, jtarget, options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -12,29 +12,67 @@ from moraflow.sinks import storage
 LINE_SEPARATOR = "\r\n"
 
 
+def _single_part(spark, folder: str) -> str | None:
+    parts = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+    return f"{folder}/{parts[0]}" if parts else None
+
+
+def publish_file(spark, part: str | None, staging: str, target: str) -> None:
+    """Rename the written part file onto ``target`` (replacing it), or publish an empty file."""
+    if part is None:
+        part = f"{staging}/empty"
+        storage.create_empty(spark, part)
+    storage.replace(spark, part, target)
+
+
+def lines_of(df: DataFrame, column: str) -> DataFrame:
+    """The report lines of ``column``: text, with a null value as an empty line."""
+    return df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("value"))
+
+
 def report_text_export(df: DataFrame, out_dir: str, file_name: str) -> str:
     """Write the first column of ``df`` as ``out_dir/file_name``, replacing an earlier file.
 
-    Tasks write part files in parallel into a staging folder; the parts are then streamed into one
-    file, which is renamed into place atomically. A null value is an empty line; an empty result
-    gives an empty file. Returns the file's path.
+    The upstream plan runs in parallel; its rows are then shuffled into one task, which writes the
+    single file (one file has one writer), and the file is renamed into place, so no data passes
+    through the driver. A null value is an empty line; an empty result gives an empty file.
+    Returns the file's path.
     """
     spark = df.sparkSession
     out_dir = out_dir.rstrip("/")
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
-    first = df.columns[0]
-    (df.select(F.coalesce(F.col(first).cast("string"), F.lit("")).alias("value"))
-     .write.option("lineSep", LINE_SEPARATOR).text(f"{staging}/parts"))
-    parts = [f"{staging}/parts/{name}" for name in storage.list_names(spark, f"{staging}/parts")
-             if name.startswith("part-")]
-    merged = f"{staging}/{file_name}"
-    storage.concatenate(spark, parts, merged)
+    (lines_of(df, df.columns[0]).repartition(1)
+     .write.option("lineSep", LINE_SEPARATOR).option("maxRecordsPerFile", 0).text(f"{staging}/parts"))
     target = f"{out_dir}/{file_name}"
-    storage.replace(spark, merged, target)
+    publish_file(spark, _single_part(spark, f"{staging}/parts"), staging, target)
     storage.remove_own(spark, staging)
     return target
 
 
+def report_text_export_by(df: DataFrame, key: str, names: list[tuple[str, str]], out_dir: str) -> str:
+    """Write one report file per value of ``key``: ``out_dir/<key>=<value>/<name>`` for each
+    ``(value, name)`` of ``names``, from the ``line`` column of ``df``.
+
+    Rows are shuffled by ``key`` so each value's lines are in one task, which writes that value's
+    single file; the files are then renamed into place. Values without rows get an empty file.
+    """
+    spark = df.sparkSession
+    out_dir = out_dir.rstrip("/")
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    (df.select(F.coalesce(F.col("line").cast("string"), F.lit("")).alias("value"),
+               F.col(key).cast("string").alias(key))
+     .repartition(key)
+     .write.partitionBy(key).option("lineSep", LINE_SEPARATOR).option("maxRecordsPerFile", 0)
+     .text(f"{staging}/parts"))
+    for value, name in names:
+        part = _single_part(spark, f"{staging}/parts/{key}={value}")
+        publish_file(spark, part, f"{staging}", f"{out_dir}/{key}={value}/{name}")
+    storage.remove_own(spark, staging)
+    return out_dir
+
+
 def read_report_lines(spark, path: str) -> DataFrame:
     """Read a report file back as ``(file_name, line)`` rows."""
     return (spark.read.option("lineSep", LINE_SEPARATOR).text(path)
