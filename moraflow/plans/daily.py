@@ -56,13 +56,15 @@ def validate_delta(parsed: DataFrame) -> dict:
     return row.asDict()
 
 
-def apply_service_delta(t: Tables, run_date: dt.date, services: DataFrame, out: str) -> DayOutcome:
+def apply_service_delta(t: Tables, run_date: dt.date, services: DataFrame, out: str,
+                        verdict: dict | None = None) -> DayOutcome:
     """Validate the date's delta, quarantine its rejected lines and write the merged services.
 
     Fails (writes nothing but the quarantine) above the reject limit or on a key violation.
+    ``verdict`` is the date's verdict when the caller has already computed it.
     """
     parsed = parse_delta_lines(day_lines(t, run_date))
-    verdict = validate_delta(parsed)
+    verdict = validate_delta(parsed) if verdict is None else verdict
     outcome = DayOutcome(run_date, applied=False)
     quarantine = validation.rejected(parsed).select("path", "run_date", "line_no", "line", "reject_reason")
     outcome.outputs["quarantine"] = snapshot_write(quarantine, f"{out}/quarantine", run_date)
@@ -109,9 +111,9 @@ def daily_service_update(spark: SparkSession, root: str, run_date=None, out: str
 
 
 def contact_update_for(t: Tables, day: dt.date, services: DataFrame, contacts: DataFrame,
-                       out: str) -> DayOutcome:
+                       out: str, verdict: dict | None = None) -> DayOutcome:
     """Service update, then the ordered contact rules over the updated services."""
-    outcome = apply_service_delta(t, day, services, out)
+    outcome = apply_service_delta(t, day, services, out, verdict)
     if outcome.applied:
         merged = t.spark.read.parquet(outcome.outputs["master_servicio"])
         restamp_and_write(t, day, merged, contacts, out, outcome)
@@ -171,6 +173,7 @@ def run_daily_load(spark: SparkSession, root: str, run_date=None, out: str | Non
     day = resolve_run_date(t, run_date)
     out = out or run_dir(spark, "daily_load")
     reason = check_feeds(t, day)
+    verdict = None
     if reason is None:
         verdict = validate_delta(parse_delta_lines(day_lines(t, day)))
         if verdict["verdict"] != "ok":
@@ -186,7 +189,7 @@ def run_daily_load(spark: SparkSession, root: str, run_date=None, out: str | Non
     outputs["debt_lines"] = snapshot_write(debt_lines, f"{out}/debt_lines", day)
     if debt_step is not None:
         debt_step(spark.read.parquet(outputs["debt_lines"]), day)
-    outcome = contact_update_for(t, day, t.master_servicio, t.detalle_moroso, out)
+    outcome = contact_update_for(t, day, t.master_servicio, t.detalle_moroso, out, verdict)
     outcome.outputs.update(outputs)
     if outcome.applied:
         facts = feeds.expected_file_facts(manifest, t.landing_listing)

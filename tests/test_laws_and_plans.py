@@ -76,6 +76,20 @@ def test_failed_date_returns_nothing(spark, sf001, scratch):
     assert daily.daily_load(spark, sf001, failed["run_date"], out=scratch + "/load").count() == 0
 
 
+def test_daily_load_applies_the_same_updates_as_the_separate_jobs(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    day = services.parsed_delta(t).agg(F.max("run_date")).first()[0]
+    outcome = daily.run_daily_load(spark, sf001, day, out=scratch + "/load")
+    assert outcome.applied, outcome.reason
+    assert {"fetch", "debt_lines", "quarantine", "master_servicio", "contact_audit", "detalle_moroso",
+            "load_report"} <= set(outcome.outputs)
+    alone = daily.daily_contact_update(spark, sf001, day, out=scratch + "/alone")
+    assert rows_of_spark(daily.contact_result(spark, outcome)) == rows_of_spark(alone)
+    service_alone = daily.daily_service_update(spark, sf001, day, out=scratch + "/services")
+    loaded = spark.read.parquet(outcome.outputs["master_servicio"])
+    assert rows_of_spark(loaded) == rows_of_spark(service_alone)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_distinct_phone_estimates(spark, scale):
     root = os.path.join(data_dir(), scale)
