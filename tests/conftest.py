@@ -18,7 +18,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="moraflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moraflow-tests-"))
     yield session
 
 

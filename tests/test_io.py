@@ -3,6 +3,8 @@
 import datetime as dt
 import io
 import os
+import subprocess
+import sys
 import zipfile
 
 from pyspark.sql import functions as F
@@ -114,3 +116,22 @@ def test_delimited_delta_scan_with_latin1_file(spark, scratch):
     assert [(r["cod_cuenta"], r["cod_estado"], r["run_date"]) for r in accepted.collect()] == \
         [("AÑ", 20, dt.date(2025, 6, 3))]
     assert [(r["line_no"], r["reject_reason"]) for r in rejected.collect()] == [(2, "out_of_range")]
+
+
+def test_local_session_without_a_checkpoint_setting_gets_one_folder(tmp_path):
+    # a fresh process whose Spark configuration folder is empty, so spark.checkpoint.dir is unset
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    script = (
+        "from moraflow.session import build_session, shared_dir, run_dir\n"
+        "s = build_session('no-checkpoint-setting', master='local[1]')\n"
+        "assert s.conf.get('spark.checkpoint.dir', None) is None\n"
+        "first = shared_dir(s)\n"
+        "assert shared_dir(s) == first and run_dir(s, 'job').startswith(first + '/')\n"
+        "s.range(3).write.parquet(run_dir(s, 'job'))\n"
+        "assert s.range(3).checkpoint().count() == 3\n")
+    env = {**os.environ, "SPARK_CONF_DIR": str(conf_dir)}
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", script], cwd=root, env=env, capture_output=True, text=True,
+                          timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
