@@ -35,6 +35,13 @@ def debtor_key_check(debtors: DataFrame) -> DataFrame:
     return counted.filter(F.col("moroso").isNull() | (F.col("rows") > 1))
 
 
+def require_unique_debtors(debtors: DataFrame) -> None:
+    """Stop when a debtor id is null or repeated: the contact update would multiply contact rows."""
+    broken = [str(r["moroso"]) for r in debtor_key_check(debtors).limit(5).collect()]
+    if broken:
+        raise ValueError(f"contact update stopped: debtor ids null or repeated, among them {', '.join(broken)}")
+
+
 def _source_keys(source: DataFrame, keys: Sequence[str], text_keys: Sequence[str],
                  set_cols: Sequence[str]) -> DataFrame:
     return source.select(*[(key_text(k) if k in text_keys else F.col(k)).alias(f"_k_{k}") for k in keys],

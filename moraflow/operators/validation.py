@@ -61,3 +61,9 @@ def delta_date_verdicts(parsed: DataFrame, max_rejects: int = MAX_REJECTED_LINES
         F.sum(violation).cast("bigint").alias("key_violations"))
     failed = (F.col("rejected") > max_rejects) | (F.col("key_violations") > 0)
     return per_date.withColumn("verdict", F.when(failed, F.lit("failed")).otherwise(F.lit("ok")))
+
+
+def with_blank_dates(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
+    """One verdict for every run date of the raw ``lines``: a date with only blank lines is an empty, valid delta."""
+    return (lines.select("run_date").distinct().join(verdicts, "run_date", "left")
+            .fillna(0, ["accepted", "rejected", "key_violations"]).fillna("ok", ["verdict"]))

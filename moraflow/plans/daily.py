@@ -112,7 +112,10 @@ def daily_service_update(spark: SparkSession, root: str, run_date=None, out: str
 
 def contact_update_for(t: Tables, day: dt.date, services: DataFrame, contacts: DataFrame,
                        out: str, verdict: dict | None = None) -> DayOutcome:
-    """Service update, then the ordered contact rules over the updated services."""
+    """Service update, then the ordered contact rules over the updated services.
+
+    Raises before anything is written when a debtor id is null or repeated."""
+    updates.require_unique_debtors(t.moroso)
     outcome = apply_service_delta(t, day, services, out, verdict)
     if outcome.applied:
         merged = t.spark.read.parquet(outcome.outputs["master_servicio"])

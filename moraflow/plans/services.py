@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moraflow.operators import updates, validation
 from moraflow.plans.common import resolve_run_date
+from moraflow.session import run_dir
 from moraflow.sources.delta import parse_delta_lines
 from moraflow.sources.tables import Tables
 
@@ -22,9 +23,13 @@ def parsed_delta(t: Tables, run_date=None) -> DataFrame:
     return parse_delta_lines(lines)
 
 
-def delta_file_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty delta line, typed, with a reject reason for the rejected ones."""
-    return parsed_delta(Tables(spark, root)).select(*PARSED_COLUMNS)
+def delta_file_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every non-empty delta line, typed, with a reject reason for the rejected ones, whose text is kept
+    under ``<out>/quarantine``."""
+    parsed = parsed_delta(Tables(spark, root))
+    (validation.rejected(parsed).select("path", "run_date", "line_no", "line", "reject_reason")
+     .write.parquet(f"{out or run_dir(spark, 'delta_file_parse')}/quarantine"))
+    return parsed.select(*PARSED_COLUMNS)
 
 
 def delta_reject_summary(spark: SparkSession, root: str) -> DataFrame:

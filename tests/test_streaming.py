@@ -2,7 +2,9 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from moraflow.plans import backfill, feeds, reference_sql as ref
@@ -88,3 +90,41 @@ def test_feed_stream_apply_equals_backfill_with_a_late_date(spark, tiny, scratch
     expected = batch.select("detalle_id", "status_start", "status_final",
                             F.lit(plan.applied[-1]).alias("last_applied_date"))
     assert rows_of_spark(streamed) == rows_of_spark(expected)
+
+
+def test_feed_stream_apply_with_archives_first_and_a_lost_commit(spark, tiny, scratch):
+    dates = run_dates(tiny, "servicio_delta_lines")
+    root = landing_root(tiny, scratch + "/root", {"servicio_delta_lines": [], "debt_archives": run_dates(tiny, "debt_archives")[:6]})
+    out = scratch + "/apply"
+    waiting = jobs.feed_stream_apply(spark, root, out=out)
+    assert waiting.filter(F.col("last_applied_date").isNotNull()).count() == 0
+    land(tiny, root, "servicio_delta_lines", dates[:6])
+    first = rows_of_spark(jobs.feed_stream_apply(spark, root, out=out))
+    assert any(r[3] is not None for r in first)
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # as if the job had died before it could commit the batch
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert rows_of_spark(jobs.feed_stream_apply(spark, root, out=out)) == first
+
+
+def test_dates_with_only_blank_lines_are_empty_valid_deltas(spark, tiny, scratch):
+    source = pq.read_table(os.path.join(tiny, "servicio_delta_lines.parquet"))
+    day = run_dates(tiny, "servicio_delta_lines")[0]
+    blank = source.filter([d == day for d in source.column("run_date").to_pylist()]).slice(0, 2)
+    blank = blank.set_column(blank.column_names.index("line"), "line", pa.array(["", ""]))
+    root = landing_root(tiny, scratch + "/root", {"servicio_delta_lines": []})
+    pq.write_table(blank, os.path.join(root, "servicio_delta_lines.parquet", "part-blank.parquet"))
+    verdicts = jobs.delta_stream_validate(spark, root, out=scratch + "/validate").collect()
+    assert [tuple(r) for r in verdicts] == [(day, 0, 0, 0, "ok")]
+    assert backfill.date_plan(Tables(spark, root)).applied == [day]
+
+
+def test_repeated_debtor_stops_the_contact_update(spark, tiny):
+    from moraflow.operators.updates import require_unique_debtors
+
+    debtors = Tables(spark, tiny).moroso
+    require_unique_debtors(debtors)
+    with pytest.raises(ValueError, match="null or repeated"):
+        require_unique_debtors(debtors.unionByName(debtors.limit(1).withColumn("cod_luna", F.lit(-1).cast("long"))))
