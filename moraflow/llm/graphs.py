@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moraflow.llm import tables
@@ -30,11 +30,14 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two kinds of star until every component is one star around its smallest vertex, which
     takes about the logarithm of the longest path.
     """
+    def digest(edges: DataFrame) -> Row:
+        return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+
     edges = (links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = None
+    before = digest(edges)
     while True:
         edges = tables.stored(_towards_smallest(_towards_smallest(edges, larger=True), larger=False), "stars")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        now = digest(edges)
         if now == before:
             break
         before = now

@@ -69,11 +69,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(first, "a").join(second, "b").withColumn("shared", shared)
             .where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared")))
-            .select("a", "b"))
+            .select(*pairs.columns))
 
 
 def _links(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
-    """Group label (``vertex, label``) of every set that is linked with another one."""
+    """Group label (``vertex, label``), the smallest set linked with it, of every set that shares a bucket."""
     in_buckets = sketched.select(F.explode("bands").alias("bucket"), "vertex")
     crowded = (in_buckets.groupBy("bucket").agg(F.min("vertex").alias("low"), F.max("vertex").alias("high"))
                .where("low < high").select("bucket"))
@@ -83,23 +83,27 @@ def _links(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> Dat
     sets = tables.stored(full_sets(docs.join(broadcast_if_small(tables.stored(wanted, "set-owners")),
                                              F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi"), size)
                          .groupBy("vertex").agg(F.first("shingles").alias("shingles")), "shingle-sets")
-    labels = links = None
+    labels = members.select("vertex", F.col("vertex").alias("label")).distinct()
     for turn in range(MAX_ROUNDS):
-        labelled = members.withColumn("label", F.col("vertex")) if labels is None else (
-            members.join(labels, "vertex", "left").withColumn("label", F.coalesce("label", "vertex")))
-        drawn = [F.min(F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)).alias("order"), F.col("vertex").alias("a"),
+        labelled = members.join(labels, "vertex") if turn else members.withColumn("label", F.col("vertex"))
+        drawn = [F.min(F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)).alias("order"), F.col("vertex").alias("centre"),
                                 F.col("label").alias("other"))) for i in range(CENTRES)]
         centres = (labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array(*drawn).alias("drawn"))
-                   .where("low < high").select("bucket", F.explode(F.array_distinct("drawn")).alias("centre"))
-                   .select("bucket", "centre.a", "centre.other"))
+                   .where("low < high").select("bucket", F.explode(F.array_distinct("drawn")).alias("drawn"))
+                   .select("bucket", "drawn.centre", "drawn.other"))
         pairs = (labelled.join(centres, "bucket").where("label != other")
-                 .select(F.least("a", "vertex").alias("a"), F.greatest("a", "vertex").alias("b")).distinct())
+                 .select(F.least("centre", "vertex").alias("a"), F.greatest("centre", "vertex").alias("b"),
+                         F.least("other", "label").alias("group_a"), F.greatest("other", "label").alias("group_b")).distinct())
         new = tables.stored(_confirmed(pairs, sets, percent), "links")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        labels = components(links)
-    return labels if labels is not None else members.select("vertex", F.col("vertex").alias("label")).limit(0)
+        # only the groups that a new link joins are merged; all others keep their label
+        merged = components(new.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        labels = tables.stored(
+            labels.join(broadcast_if_small(merged.select(F.col("vertex").alias("group"), F.col("label").alias("joined"))),
+                        F.col("label") == F.col("group"), "left")
+            .select("vertex", F.coalesce("joined", "label").alias("label")), "labels")
+    return labels
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
