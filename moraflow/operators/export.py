@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moraflow.config import EXPORT_CLIENT_ID
 from moraflow.functions import previous_working_day, report_file_name
+from moraflow.operators.sizing import broadcast_if_small
 
 
 def report_dates(run_dates: DataFrame) -> DataFrame:
@@ -42,3 +43,21 @@ def export_line_counts(report_map: DataFrame, activity: DataFrame, client_id: in
               .agg(F.count(F.lit(1)).alias("lines")))
     return (report_map.join(counts, "report_date", "left")
             .select("run_date", "file_name", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+
+
+def undelivered_activity(report_map: DataFrame, activity: DataFrame, client_id: int = EXPORT_CLIENT_ID) -> DataFrame:
+    """The client's rows that no export of ``report_map`` held: ``activity_date, line, recorded_at, reason``.
+
+    An export holds the rows recorded before its run date began, so of several exports of one report date
+    the last one decides. ``reason`` is 'no_run' for a date that was never exported, else 'late'. Dates
+    outside the exported period are not considered; repeats are kept.
+    """
+    # one row per report date: a calendar
+    last_runs = broadcast_if_small(report_map.groupBy("report_date").agg(F.max("run_date").alias("last_run")))
+    first, last = report_map.agg(F.min("report_date"), F.max("report_date")).first()
+    rows = client_activity(activity, client_id).filter(F.col("activity_date").between(F.lit(first), F.lit(last)))
+    held = F.col("recorded_at") < F.col("last_run").cast("timestamp_ntz")
+    return (rows.join(last_runs, F.col("activity_date") == F.col("report_date"), "left")
+            .filter(~F.coalesce(held, F.lit(False)))
+            .select("activity_date", "line", "recorded_at",
+                    F.when(F.col("last_run").isNull(), "no_run").otherwise("late").alias("reason")))

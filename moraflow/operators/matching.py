@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraflow.config import EXCLUDED_DEBTORS, STATUS_RULES, StatusRule
+from moraflow.config import EXCLUDED_DEBTORS, PHONE_CONTACT_TYPE, STATUS_RULES, StatusRule
 from moraflow.functions import key_text, normalize_phone
 from moraflow.operators.filters import debtor_exclusion_filter, is_phone_contact
 
@@ -144,3 +144,17 @@ def contact_phone_match(linked_phones: DataFrame, pairs: DataFrame) -> DataFrame
     return (linked_phones.filter(F.col("cod_luna").isNotNull())
             .join(keys, ["cod_luna", "telef"], "left_semi")
             .select("detalle_id", "moroso", "cod_luna", "telef"))
+
+
+def unlisted_service_phones(pairs: DataFrame, contacts: DataFrame, debtors: DataFrame,
+                            excluded: Iterable[int] = EXCLUDED_DEBTORS) -> DataFrame:
+    """The (cod_luna, telefono) ``pairs`` that no phone contact of the link's debtors holds, with the number
+    of debtors that could get the phone. Contacts of excluded debtors count as holding a phone; empty
+    phones are left out."""
+    held = (contacts.filter(F.col("tipo_detalle") == PHONE_CONTACT_TYPE)
+            .select("moroso", normalize_phone("descripcion").alias("telefono"))
+            .join(debtors.filter(F.col("cod_luna").isNotNull()).select("moroso", "cod_luna"), "moroso"))
+    per_link = (debtor_exclusion_filter(debtors, excluded).groupBy("cod_luna")
+                .agg(F.countDistinct("moroso").alias("debtors")))
+    return (pairs.filter(F.col("telefono") != "").join(held, ["cod_luna", "telefono"], "left_anti")
+            .join(per_link, "cod_luna").select("cod_luna", "telefono", "debtors"))

@@ -154,3 +154,11 @@ def excluded_debtor_spillover(spark: SparkSession, root: str,
     return (result.filter(F.col("moroso").isin(*ids)
                           & ~F.col("status_before").eqNullSafe(F.col("status_after")))
             .select("detalle_id", "moroso", "cod_luna", "status_before", "status_after"))
+
+
+def unlisted_service_phones(spark: SparkSession, root: str) -> DataFrame:
+    """Phones of active or reactivated services that no contact of their debtors holds yet."""
+    t = Tables(spark, root)
+    active = STATUS_RULES[-1]
+    pairs = matching.debtor_service_phones(qualified_lines(t, [active]), active.states)
+    return matching.unlisted_service_phones(pairs, t.detalle_moroso, t.moroso)

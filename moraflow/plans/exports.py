@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraflow.config import EXPORT_CLIENT_ID
+from moraflow.functions import report_file_name
 from moraflow.operators import export
 from moraflow.operators.sizing import broadcast_if_small
 from moraflow.plans.common import as_date
@@ -98,3 +99,15 @@ def multi_date_export(spark: SparkSession, root: str, out_dir: str | None = None
                        F.col("value").alias("line"))
 
 
+def export_supplement(spark: SparkSession, root: str, client_id: int = EXPORT_CLIENT_ID,
+                      out_dir: str | None = None) -> DataFrame:
+    """The activity that no daily export delivered, also written as one supplementary file per activity date
+    (``activity_date=<d>/<report file name>``)."""
+    t = Tables(spark, root)
+    missed = export.undelivered_activity(export.report_dates(t.run_log), t.export_activity, client_id)
+    # one row per activity date: a calendar
+    names = [(row["d"], row["file_name"]) for row in missed.select("activity_date").distinct().select(
+        F.col("activity_date").cast("string").alias("d"), report_file_name("activity_date").alias("file_name")).collect()]
+    report_text_export_by(missed.select("activity_date", F.coalesce("line", F.lit("")).alias("line")), "activity_date", names,
+                          out_dir or run_dir(spark, "export_supplement"))
+    return missed

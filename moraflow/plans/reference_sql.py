@@ -150,6 +150,15 @@ WHERE tipo_detalle = 1 AND cod_luna IS NOT NULL AND tipo_estado IS NOT NULL AND
 DEBTOR_SERVICE_PHONES_SQL = "WITH " + _SERVICE_LINES.format(services="master_servicio") + """
 SELECT cod_luna, telefono FROM pairs7"""
 
+UNLISTED_SERVICE_PHONES_SQL = "WITH " + _SERVICE_LINES.format(services="master_servicio") + """
+SELECT p.cod_luna, p.telefono,
+       (SELECT count(DISTINCT m.moroso) FROM moroso m
+        WHERE m.cod_luna = p.cod_luna AND m.moroso NOT IN (993623, 988348, 1244113, 1170435)) AS debtors
+FROM pairs6 p
+WHERE p.telefono <> '' AND NOT EXISTS (
+    SELECT 1 FROM detalle_moroso k JOIN moroso m ON m.moroso = k.moroso
+    WHERE k.tipo_detalle = 1 AND m.cod_luna = p.cod_luna AND """ + _PHONE.format(c="k.descripcion") + """ = p.telefono)"""
+
 CONTACT_DEBTOR_JOIN_SQL = """
 WITH contacts AS (
     SELECT DISTINCT detalle_id, moroso, descripcion, tipo_detalle, tipo_estado FROM detalle_moroso
@@ -436,6 +445,14 @@ report_map AS (
 PREVIOUS_WORKING_DAY_SQL = "WITH " + _REPORT_DATES + """
 SELECT run_date, report_date, '10_' || strftime(report_date, '%Y%m%d') || '.txt' AS file_name FROM report_map"""
 
+EXPORT_SUPPLEMENT_SQL = "WITH " + _REPORT_DATES + """
+SELECT e.activity_date, e.line, e.recorded_at,
+       CASE WHEN e.activity_date IN (SELECT report_date FROM report_map) THEN 'late' ELSE 'no_run' END AS reason
+FROM export_activity e
+WHERE e.client_id = 15
+  AND e.activity_date BETWEEN (SELECT min(report_date) FROM report_map) AND (SELECT max(report_date) FROM report_map)
+  AND NOT EXISTS (SELECT 1 FROM report_map r WHERE r.report_date = e.activity_date AND e.recorded_at < r.run_date)"""
+
 REPORT_SLICE_SQL = "WITH " + _REPORT_DATES + """
 SELECT e.* FROM export_activity e
 WHERE e.client_id = 15
