@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from moraflow.config import STATUS_RULES, StatusRule
 from moraflow.functions import normalize_phone
 from moraflow.operators.copies import collapse_copies, expand_copies
-from moraflow.operators.filters import is_phone_contact
+from moraflow.operators.filters import is_phone_contact, only_phone_contacts
 from moraflow.operators.matching import contact_pass_flags, rule_flag
 
 CONTACT_COLUMNS = ("detalle_id", "moroso", "descripcion", "tipo_detalle", "tipo_estado",
@@ -49,7 +49,7 @@ def restamp_contacts(contacts: DataFrame, debtors: DataFrame, pair_flags: DataFr
     passed through, so they are never shuffled by the join keys.
     """
     contact_cols = list(contacts.columns)
-    phones = (contacts.filter(is_phone_contact())
+    phones = (only_phone_contacts(contacts)
               .join(debtors.select("moroso", "cod_luna"), "moroso", "left"))
     # exact copies share moroso: collapsing on (moroso, detalle_id) reuses the join's partitioning
     phones = collapse_copies(phones, ["moroso", "detalle_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moraflow.config import STATUS_RULES, StatusRule
 from moraflow.functions import key_text, normalize_phone
-from moraflow.operators.filters import is_phone_contact
+from moraflow.operators.filters import is_phone_contact, only_phone_contacts
 from moraflow.operators.matching import rule_flag
 
 # Theta sketch size: 2^14 nominal entries. The sketch is exact below that many distinct values and
@@ -62,8 +62,9 @@ def shared_link_fanout(debtors: DataFrame, customers: DataFrame, accounts: DataF
     linked = customers.filter(F.col("cod_luna").isNotNull()).select("cod_luna", "cod_sistema", "cod_cliente").distinct()
     account_keys = accounts.select("cod_sistema", "cod_cliente", key_text("cod_cuenta").alias("cod_cuenta"))
     per_customer = (services.select("cod_sistema", "cod_cliente", key_text("cod_cuenta").alias("cod_cuenta"),
-                                    "cod_servicio").distinct()
+                                    "cod_servicio")
                     .join(account_keys.distinct(), ["cod_sistema", "cod_cliente", "cod_cuenta"], "left_semi")
+                    .distinct()  # reuses the join's partitioning by account
                     .groupBy("cod_sistema", "cod_cliente").agg(F.count(F.lit(1)).alias("n")))
     per_link = (linked.join(per_customer, ["cod_sistema", "cod_cliente"], "left")
                 .groupBy("cod_luna").agg(F.count(F.lit(1)).alias("customers"),
@@ -75,7 +76,7 @@ def shared_link_fanout(debtors: DataFrame, customers: DataFrame, accounts: DataF
 
 def duplicate_contact_phones(contacts: DataFrame) -> DataFrame:
     """Debtors holding the same normalized phone on two or more distinct phone contacts."""
-    phones = (contacts.filter(is_phone_contact())
+    phones = (only_phone_contacts(contacts)
               .select("moroso", "detalle_id", "tipo_estado", normalize_phone("descripcion").alias("telef"))
               .filter(F.col("telef").isNotNull() & (F.col("telef") != ""))
               .dropDuplicates(["moroso", "detalle_id"]))

@@ -26,6 +26,11 @@ def is_phone_contact(tipo_detalle: str = "tipo_detalle"):
     return F.coalesce(F.col(tipo_detalle) == PHONE_CONTACT_TYPE, F.lit(False))
 
 
+def only_phone_contacts(contacts: DataFrame) -> DataFrame:
+    """The phone contacts; a plain comparison, so that the filter reaches the scan."""
+    return contacts.filter(F.col("tipo_detalle") == PHONE_CONTACT_TYPE)
+
+
 def eligible_status(status: str, protected: Iterable[int]):
     """A status a rule may overwrite: not null and outside ``protected``."""
     return F.col(status).isNotNull() & ~F.col(status).isin(*protected)

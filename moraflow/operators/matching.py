@@ -16,9 +16,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraflow.config import EXCLUDED_DEBTORS, PHONE_CONTACT_TYPE, STATUS_RULES, StatusRule
+from moraflow.config import EXCLUDED_DEBTORS, STATUS_RULES, StatusRule
 from moraflow.functions import key_text, normalize_phone
-from moraflow.operators.filters import debtor_exclusion_filter, is_phone_contact
+from moraflow.operators.filters import debtor_exclusion_filter, only_phone_contacts
 
 
 def rule_flag(rule: StatusRule) -> str:
@@ -125,7 +125,7 @@ def contact_debtor_join(contacts: DataFrame, debtors: DataFrame) -> DataFrame:
 def phone_contacts(contacts: DataFrame, debtors: DataFrame) -> DataFrame:
     """Phone contacts (one row per distinct detalle_id) with link and normalized phone; contacts
     of unknown debtors get a null link. Carries ``moroso`` and ``tipo_estado``."""
-    return contact_debtor_join(contacts.filter(is_phone_contact()), debtors)
+    return contact_debtor_join(only_phone_contacts(contacts), debtors)
 
 
 def contact_pass_flags(linked_phones: DataFrame, pair_flags: DataFrame,
@@ -151,7 +151,7 @@ def unlisted_service_phones(pairs: DataFrame, contacts: DataFrame, debtors: Data
     """The (cod_luna, telefono) ``pairs`` that no phone contact of the link's debtors holds, with the number
     of debtors that could get the phone. Contacts of excluded debtors count as holding a phone; empty
     phones are left out."""
-    held = (contacts.filter(F.col("tipo_detalle") == PHONE_CONTACT_TYPE)
+    held = (only_phone_contacts(contacts)
             .select("moroso", normalize_phone("descripcion").alias("telefono"))
             .join(debtors.filter(F.col("cod_luna").isNotNull()).select("moroso", "cod_luna"), "moroso"))
     per_link = (debtor_exclusion_filter(debtors, excluded).groupBy("cod_luna")

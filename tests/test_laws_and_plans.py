@@ -127,3 +127,11 @@ def test_expand_copies_splits_heavy_rows(spark):
     assert sorted((r["k"], r["copies"]) for r in collapsed.collect()) == [(1, 25), (2, 3), (3, 1)]
     expanded = expand_copies(collapsed, ["k", "v"], chunk=4)
     assert sorted(map(tuple, expanded.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_contact_type_filter_reaches_the_scan(spark, tiny):
+    from moraflow.operators.filters import only_phone_contacts
+
+    contacts = only_phone_contacts(spark.read.parquet(f"{tiny}/detalle_moroso.parquet"))
+    plan = contacts._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(tipo_detalle,1)" in plan
