@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from moraflow.operators.sizing import broadcast_if_small
 
 SHINGLE_WORDS = 2
 PERCENT = 80
-#: members of a bucket that the others are compared with in one round
-CENTRES = 4
-MAX_ROUNDS = 12
+#: members of a bucket that the others are compared with, at most: in the first round, when all sets are apart, and in
+#: later ones, which compare only what is still in different groups
+FIRST_CENTRES, LATER_CENTRES = 4, 32
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, int | None]]:
@@ -72,9 +73,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(*pairs.columns))
 
 
+def _candidates(labelled: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets, and their groups, that this round compares: every member of a bucket with its centres.
+
+    ``labelled`` has ``bucket, vertex, n_shingles, label``. Pairs within one group, and pairs whose sizes alone
+    rule out enough overlap, never leave the join.
+    """
+    order = F.xxhash64("vertex", F.lit(turn))
+    drawn = (labelled.groupBy("bucket", F.pmod(order, F.lit(LATER_CENTRES if turn else FIRST_CENTRES)).alias("slot"))
+             .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("vertex", order).alias("centre"),
+                  F.min_by("label", order).alias("other"), F.min_by("n_shingles", order).alias("size")))
+    centres = (drawn.groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high"),
+                                           F.collect_list(F.struct("centre", "other", "size")).alias("drawn"))
+               .where("low < high").select(F.col("bucket").alias("of_bucket"), F.inline("drawn")))
+    comparable = ((F.col("bucket") == F.col("of_bucket")) & (F.col("label") != F.col("other"))
+                  & (100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")))
+    return labelled.join(centres, comparable).select(
+        F.least("centre", "vertex").alias("a"), F.greatest("centre", "vertex").alias("b"),
+        F.least("other", "label").alias("group_a"), F.greatest("other", "label").alias("group_b")).distinct()
+
+
 def _links(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
     """Group label (``vertex, label``), the smallest set linked with it, of every set that shares a bucket."""
-    in_buckets = sketched.select(F.explode("bands").alias("bucket"), "vertex")
+    in_buckets = sketched.select(F.explode("bands").alias("bucket"), "vertex", "n_shingles")
     crowded = (in_buckets.groupBy("bucket").agg(F.min("vertex").alias("low"), F.max("vertex").alias("high"))
                .where("low < high").select("bucket"))
     members = tables.stored(in_buckets.join(crowded, "bucket", "left_semi").distinct(), "buckets")
@@ -84,26 +105,17 @@ def _links(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> Dat
                                              F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi"), size)
                          .groupBy("vertex").agg(F.first("shingles").alias("shingles")), "shingle-sets")
     labels = members.select("vertex", F.col("vertex").alias("label")).distinct()
-    for turn in range(MAX_ROUNDS):
+    for turn in count():  # ends, as every further round joins groups
         labelled = members.join(labels, "vertex") if turn else members.withColumn("label", F.col("vertex"))
-        drawn = [F.min(F.struct(F.xxhash64("vertex", F.lit(turn), F.lit(i)).alias("order"), F.col("vertex").alias("centre"),
-                                F.col("label").alias("other"))) for i in range(CENTRES)]
-        centres = (labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array(*drawn).alias("drawn"))
-                   .where("low < high").select("bucket", F.explode(F.array_distinct("drawn")).alias("drawn"))
-                   .select("bucket", "drawn.centre", "drawn.other"))
-        pairs = (labelled.join(centres, "bucket").where("label != other")
-                 .select(F.least("centre", "vertex").alias("a"), F.greatest("centre", "vertex").alias("b"),
-                         F.least("other", "label").alias("group_a"), F.greatest("other", "label").alias("group_b")).distinct())
-        new = tables.stored(_confirmed(pairs, sets, percent), "links")
+        new = tables.stored(_confirmed(_candidates(labelled, turn, percent), sets, percent), "links")
         if new.isEmpty():
-            break
+            return labels
         # only the groups that a new link joins are merged; all others keep their label
         merged = components(new.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
         labels = tables.stored(
             labels.join(broadcast_if_small(merged.select(F.col("vertex").alias("group"), F.col("label").alias("joined"))),
                         F.col("label") == F.col("group"), "left")
             .select("vertex", F.coalesce("joined", "label").alias("label")), "labels")
-    return labels
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
