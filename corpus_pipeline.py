@@ -15,6 +15,9 @@ from moraflow.llm.mixing import mixture
 from moraflow.llm.near_duplicates import without_near_duplicates
 from moraflow.llm.toxicity import without_toxic
 
+#: shorter shingles would also drop documents that differ in several of a hundred words
+NEAR_COPY_SHINGLE_WORDS = 5
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, tables.read(spark, sf_dir, "labels"))
@@ -25,7 +28,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_COPY_SHINGLE_WORDS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,9 +136,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that a near copy with a smaller ``doc_id`` stands for."""
-    gone = tables.stored(near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("gone_id")), "near-copies")
+def without_near_duplicates(docs: DataFrame, size: int) -> DataFrame:
+    """The rows of ``docs`` without those that a near copy with a smaller ``doc_id``, by ``size``-word shingles, stands for."""
+    gone = tables.stored(near_duplicate_groups(docs, size).where("not kept").select(F.col("doc_id").alias("gone_id")), "near-copies")
     return docs.join(broadcast_if_small(gone), F.col("doc_id") == F.col("gone_id"), "left_anti")
 
 

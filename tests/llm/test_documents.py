@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from moraflow.llm import (
     decontamination, exact_dedup, language_model, licenses, mixing, near_duplicates, repeated_passages, toxicity,
 )
@@ -106,6 +107,12 @@ def test_near_duplicates(docs, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).collect() == []
 
 
+def test_pipeline_keeps_texts_that_differ_in_several_words(spark):
+    texts = [sentence(0, 100), edited(sentence(0, 100), 20, 40, 60, 80), edited(sentence(0, 100), 50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()) == [0, 1]
+
+
 def test_repeated_passages(docs, odd_docs, no_docs):
     first, expected = {}, {}
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in TEXTS.items()}
