@@ -2,16 +2,15 @@
 
 Every document's set of word shingles is hashed once into bins (one permutation), empty bins borrow from
 filled ones, and bins form bands. Documents that agree in a band meet in a bucket; each is compared with a
-few centres of its bucket, on the full sets. Buckets that still span several groups are looked at again around
-other centres until a round links nothing new. Equal sets are one vertex throughout, so large groups of
-copies cost one comparison.
+few centres of its bucket, on the full sets, which joins most near copies. An exact search by rare shingles
+then settles every pair of these documents that is still in different groups. Equal sets are one vertex
+throughout, so large groups of copies cost one comparison.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,8 @@ from moraflow.operators.sizing import broadcast_if_small
 
 SHINGLE_WORDS = 2
 PERCENT = 80
-#: members of a bucket that the others are compared with, at most: in the first round, when all sets are apart, and in
-#: later ones, which compare only what is still in different groups
-FIRST_CENTRES, LATER_CENTRES = 4, 32
+#: members of a bucket that all others are compared with before the exact search; more save it work, but decide nothing
+CENTRES = 4
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, int | None]]:
@@ -73,24 +71,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(*pairs.columns))
 
 
-def _candidates(labelled: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets, and their groups, that this round compares: every member of a bucket with its centres.
+def _with_centres(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of every member of a bucket with its centres. Sizes that alone rule out enough overlap are left out.
 
-    ``labelled`` has ``bucket, vertex, n_shingles, label``. Pairs within one group, and pairs whose sizes alone
-    rule out enough overlap, never leave the join.
+    ``members`` has ``bucket, vertex, n_shingles``.
     """
-    order = F.xxhash64("vertex", F.lit(turn))
-    drawn = (labelled.groupBy("bucket", F.pmod(order, F.lit(LATER_CENTRES if turn else FIRST_CENTRES)).alias("slot"))
-             .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("vertex", order).alias("centre"),
-                  F.min_by("label", order).alias("other"), F.min_by("n_shingles", order).alias("size")))
-    centres = (drawn.groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high"),
-                                           F.collect_list(F.struct("centre", "other", "size")).alias("drawn"))
-               .where("low < high").select(F.col("bucket").alias("of_bucket"), F.inline("drawn")))
-    comparable = ((F.col("bucket") == F.col("of_bucket")) & (F.col("label") != F.col("other"))
+    order = F.xxhash64("vertex")
+    drawn = (members.groupBy("bucket", F.pmod(order, F.lit(CENTRES)).alias("slot"))
+             .agg(F.min_by("vertex", order).alias("centre"), F.min_by("n_shingles", order).alias("size"))
+             .select(F.col("bucket").alias("of_bucket"), "centre", "size"))
+    comparable = ((F.col("bucket") == F.col("of_bucket")) & (F.col("vertex") != F.col("centre"))
                   & (100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")))
-    return labelled.join(centres, comparable).select(
-        F.least("centre", "vertex").alias("a"), F.greatest("centre", "vertex").alias("b"),
-        F.least("other", "label").alias("group_a"), F.greatest("other", "label").alias("group_b")).distinct()
+    return members.join(drawn, comparable).select(F.least("centre", "vertex").alias("a"), F.greatest("centre", "vertex").alias("b")).distinct()
+
+
+def _still_apart(labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of sets in different groups that can share enough, and their groups.
+
+    Every set is ordered from its rarest shingle on. The first shingle that two sets share has their whole overlap
+    behind it in both, so they can only be near copies if it stands early enough in each.
+    """
+    shingles = sets.select("vertex", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    ordered = (shingles.join(shared, "shingle").groupBy("vertex", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered")))
+    early = (ordered.select("vertex", "n", F.size("ordered").alias("n_shared"), F.posexplode("ordered").alias("at", "entry"))
+             .select("vertex", "n", F.col("entry.shingle").alias("shingle"), (F.col("n_shared") - F.col("at")).alias("behind"))
+             .where(100 * F.col("behind") >= percent * F.col("n")))
+    early = tables.stored(early.join(labels, "vertex"), "rare-shingles")
+    # the members of a shingle's largest group are only compared with the others, never with each other
+    largest = (early.groupBy("shingle", "label").agg(F.count("*").alias("times")).groupBy("shingle")
+               .agg(F.max_by("label", F.struct("times", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    others = early.join(largest, "shingle").where("label != largest").select(
+        F.col("shingle").alias("of_shingle"), F.col("vertex").alias("other"), F.col("n").alias("other_n"),
+        F.col("behind").alias("other_behind"), F.col("label").alias("other_label"))
+    comparable = ((F.col("shingle") == F.col("of_shingle")) & (F.col("label") != F.col("other_label"))
+                  & ((100 + percent) * F.least("behind", "other_behind") >= percent * (F.col("n") + F.col("other_n"))))
+    return early.join(others, comparable).select(
+        F.least("other", "vertex").alias("a"), F.greatest("other", "vertex").alias("b"),
+        F.least("other_label", "label").alias("group_a"), F.greatest("other_label", "label").alias("group_b")).distinct()
 
 
 def _links(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
@@ -105,17 +124,16 @@ def _links(docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> Dat
                                              F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi"), size)
                          .groupBy("vertex").agg(F.first("shingles").alias("shingles")), "shingle-sets")
     labels = members.select("vertex", F.col("vertex").alias("label")).distinct()
-    for turn in count():  # ends, as every further round joins groups
-        labelled = members.join(labels, "vertex") if turn else members.withColumn("label", F.col("vertex"))
-        new = tables.stored(_confirmed(_candidates(labelled, turn, percent), sets, percent), "links")
-        if new.isEmpty():
-            return labels
-        # only the groups that a new link joins are merged; all others keep their label
-        merged = components(new.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-        labels = tables.stored(
-            labels.join(broadcast_if_small(merged.select(F.col("vertex").alias("group"), F.col("label").alias("joined"))),
-                        F.col("label") == F.col("group"), "left")
-            .select("vertex", F.coalesce("joined", "label").alias("label")), "labels")
+    labels = _merged(labels, _confirmed(_with_centres(members, percent), sets, percent))
+    apart = _confirmed(_still_apart(labels, sets, percent), sets, percent)
+    return _merged(labels, apart.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after joining the groups that ``links`` (``a, b``) name; all others keep their label."""
+    joined = components(tables.stored(links, "links")).select(F.col("vertex").alias("group"), F.col("label").alias("joined"))
+    return tables.stored(labels.join(broadcast_if_small(joined), F.col("label") == F.col("group"), "left")
+                         .select("vertex", F.coalesce("joined", "label").alias("label")), "labels")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

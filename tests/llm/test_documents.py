@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import re
 
 import pytest
@@ -107,6 +108,23 @@ def test_near_duplicates(docs, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).collect() == []
 
 
+def test_near_duplicates_in_a_family_of_texts_just_below_the_limit(spark):
+    draw, n = random.Random(1), 400
+    texts = [" ".join(f"edit{i}-{at}" if at in places else f"w{at}" for at in range(200))
+             for i in range(n) for places in [draw.sample(range(200), 8)]]
+    sets = [set(zip(w, w[1:])) for w in map(str.split, texts)]
+    group = list(range(n))
+    for a in range(n):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if group[a] != group[b] and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 1 < len(set(group)) < n
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_pipeline_keeps_texts_that_differ_in_several_words(spark):
     texts = [sentence(0, 100), edited(sentence(0, 100), 20, 40, 60, 80), edited(sentence(0, 100), 50)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
