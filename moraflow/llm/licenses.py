@@ -17,20 +17,43 @@ from pyspark.sql import functions as F
 
 from moraflow.llm import tables
 
-#: usual statements of each license
+#: usual statements of each license, the header for source files, and the title or clause that tells its full text from others
 WORDINGS = {
-    "MIT": "Released under the MIT License. Licensed under the MIT License. This project is licensed under the terms of the MIT license.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0. This work is licensed under the Apache License, Version 2.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2. Released under the GNU GPL version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3. Released under the GNU GPL version 3.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License. Licensed under the 3-clause BSD license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "MIT": "Released under the MIT License. Licensed under the MIT License. This project is licensed under the terms of the MIT license."
+        " Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the 'Software'),"
+        " to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+        " and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions."
+        " SPDX-License-Identifier: MIT.",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0. This work is licensed under the Apache License, Version 2.0."
+        " Apache License Version 2.0, January 2004. SPDX-License-Identifier: Apache-2.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2. Released under the GNU GPL version 2."
+        " Redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 2."
+        " GNU General Public License Version 2, June 1991."
+        " SPDX-License-Identifier: GPL-2.0. SPDX-License-Identifier: GPL-2.0-only. SPDX-License-Identifier: GPL-2.0-or-later.",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3. Released under the GNU GPL version 3."
+        " Redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, version 3."
+        " GNU General Public License Version 3, 29 June 2007."
+        " SPDX-License-Identifier: GPL-3.0. SPDX-License-Identifier: GPL-3.0-only. SPDX-License-Identifier: GPL-3.0-or-later.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License. Licensed under the 3-clause BSD license."
+        " Neither the name of nor the names of contributors may be used to endorse or promote products derived from this software"
+        " without specific prior written permission. SPDX-License-Identifier: BSD-3-Clause.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License."
+        " Creative Commons Attribution 4.0 International Public License. SPDX-License-Identifier: CC-BY-4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+        " Creative Commons Attribution-ShareAlike 4.0 International Public License. SPDX-License-Identifier: CC-BY-SA-4.0.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+        " Creative Commons Attribution-NonCommercial 4.0 International Public License. SPDX-License-Identifier: CC-BY-NC-4.0.",
     "all-rights-reserved": "All rights reserved.",
 }
-_SPEAKS_OF_RIGHTS = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons"
-_SENTENCE_END = r"[\r\n]+|(?<=[.!?])\s+"
+#: words that turn a statement into one of another license
+OTHER_LICENSE = {"GPL-2.0": {"lesser", "library", "affero"}, "GPL-3.0": {"lesser", "library", "affero"}}
+_SPEAKS_OF_RIGHTS = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|prior written permission"
+#: the end of a sentence, of a paragraph (a line without words), or of a line with an SPDX tag
+_SENTENCE_END = r"(?<=[.!?])\s+|\R[^\w\r\n]*(?:\R[^\w\r\n]*)+|\R(?<=SPDX-License-Identifier:[^\r\n]{1,200}[\r\n]{1,2})|\R(?=[^\w\r\n]*SPDX-License-Identifier:)"
+#: the end of a sentence or line
+_LINE_END = r"[\r\n]+|(?<=[.!?])\s+"
+#: a line break inside a sentence, with the comment marks around it
+_WRAP = r"(?<![ \t])[ \t]*+\R[ \t]*(?:(?:#+|//+|\*+|;+|--+|%+)[ \t]+)?"
 _WORD = re.compile(r"[\w.\-]*\w")
 
 
@@ -62,17 +85,23 @@ class Matcher:
                 steps = SequenceMatcher(None, statement, words, autojunk=False).get_opcodes()
                 if all(kind in ("equal", "insert") for kind, *_ in steps):
                     extra = [w for kind, _, _, a, b in steps if kind == "insert" for w in words[a:b]]
-                    return name, share, " ".join(extra)
+                    if OTHER_LICENSE.get(name, set()).isdisjoint(extra):
+                        return name, share, " ".join(extra)
         return None, max(saved[0][0], 0.0), ""
 
 
 def license_statements(docs: DataFrame, wordings: dict[str, str] = WORDINGS) -> DataFrame:
     """``doc_id, sentence, license, saved, other_words`` for every confirmed statement in ``docs``.
 
-    Each distinct sentence is judged once. A null or empty text has no sentences; a repeated sentence is
+    A sentence over several lines is
+    reported unless one line of the text states the same license. Each distinct sentence is judged once. A null or empty text has no sentences; a repeated sentence is
     reported once per row that holds it.
     """
-    sentences = (docs.select("doc_id", F.explode(F.array_distinct(F.split("text", _SENTENCE_END))).alias("sentence"))
+    lines = F.split("text", _LINE_END)
+    joined = F.transform(F.split("text", _SENTENCE_END), lambda piece: F.regexp_replace(piece, _WRAP, " "))
+    pieces = F.concat(F.transform(F.array_distinct(lines), lambda s: F.struct(s.alias("sentence"), F.lit(False).alias("wrapped"))),
+                      F.transform(F.array_except(joined, lines), lambda s: F.struct(s.alias("sentence"), F.lit(True).alias("wrapped"))))
+    sentences = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").select("row", "doc_id", F.inline(pieces))
                  .where(F.col("sentence").rlike(_SPEAKS_OF_RIGHTS)))
     sentences = tables.stored(sentences, "rights-sentences")
 
@@ -85,7 +114,10 @@ def license_statements(docs: DataFrame, wordings: dict[str, str] = WORDINGS) ->
 
     judged = (sentences.select("sentence").distinct()
               .mapInArrow(judge, "sentence string, license string, saved double, other_words string").where(F.col("license").isNotNull()))
-    return sentences.join(judged, "sentence").select("doc_id", "sentence", "license", "saved", "other_words")
+    found = tables.stored(sentences.join(judged, "sentence"), "license-statements")
+    in_lines = found.where("not wrapped").select(F.col("row").alias("of_row"), F.col("license").alias("of_license"))
+    known = F.col("wrapped") & (F.col("row") == F.col("of_row")) & (F.col("license") == F.col("of_license"))
+    return found.join(in_lines, known, "left_anti").select("doc_id", "sentence", "license", "saved", "other_words")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,3 +186,27 @@ def test_license_statements(spark):
             (5, "Copyright 2020 A. Person. All rights reserved.")]
     found = licenses.license_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (5, "all-rights-reserved")}
+
+
+def test_license_texts_and_headers(spark):
+    # shortened license texts and headers, laid out for the test
+    gnu = "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n" \
+          " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n */"
+    texts = {
+        "MIT": ["""MIT License\n\nCopyright (c) 2020 A. Person\n\nPermission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:\n\nThe above copyright notice""",
+                "import os\n# SPDX-License-Identifier: MIT\nprint()", "This is released under\nthe MIT License.",
+                "Notes\nReleased under the MIT License."],
+        "BSD-3-Clause": ["""3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""],
+        "GPL-3.0": [gnu.format(""), "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright"],
+        None: [gnu.format("Lesser "), "SPDX-License-Identifier: ISC\nmit"],
+    }
+    rows = [(text, name) for name, group in texts.items() for text in group]
+    found = licenses.license_statements(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (_, name) in enumerate(rows) if name]
