@@ -3,36 +3,45 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_CLOSING = re.compile(rb"(?<=[a-z])[.,]+(?=[ \n]|$)")
+
 
 class WordTokens:
-    """Ids as bytes, little-endian unsigned 32-bit each.
+    """Ids as bytes, little-endian unsigned 32-bit each, by a tokenizer that folds case, drops white space and joins neither it nor
+    punctuation with letters.
 
-    The tokenizer drops white space and joins nothing across it, so each word is encoded once and remembered; the memory is
-    emptied when it holds ``most`` words."""
+    So every word is encoded once and remembered, without capitals and the full stop or comma behind it; once ``most`` words are
+    known, further ones are encoded each time."""
 
-    def __init__(self, definition: str, most: int = 400_000):
+    def __init__(self, definition: str, most: int = 1_200_000):
         # tasks already use all cores
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most, self.known = Tokenizer.from_str(definition), most, {}
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = list(set(words))
+        data = (text or "").encode()
+        if b"<|" not in data:  # special tokens are told apart by case
+            data = _CLOSING.sub(rb" \g<0>", data.translate(_FOLD))
+        words = data.split()
+        new = list(set(words) - self.known.keys())
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
                 self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        ids = b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > self.most:
+            for word in new:
+                del self.known[word]
+        return ids
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_tokens(definition: str) -> WordTokens:
     """One encoder per worker, kept from task to task."""
     return WordTokens(definition)
