@@ -29,7 +29,7 @@ class WordTokens:
         if b"<|" not in data:  # special tokens are told apart by case
             data = _CLOSING.sub(rb" \g<0>", data.translate(_FOLD))
         words = data.split()
-        new = list(set(words) - self.known.keys())
+        new = list(set(words).difference(self.known))
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
