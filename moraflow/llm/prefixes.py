@@ -58,7 +58,9 @@ def prefixes(turns: DataFrame) -> DataFrame:
 def _nodes(steps: DataFrame) -> DataFrame:
     """``depth, prefix, parent, conv_id, n_convs, words`` of every node below the root."""
     blocks = steps.groupBy("conv_id", "block").agg(F.min_by("parent", "depth").alias("entered"), F.max_by("prefix", "depth").alias("left"))
-    families = blocks.groupBy("entered").agg((F.min("left") != F.max("left")).alias("part"), F.min("conv_id").alias("first"), F.count("*").alias("members"))
+    # stored, so that the join may split a beginning that very many conversations share
+    families = tables.stored(blocks.groupBy("entered").agg(
+        (F.min("left") != F.max("left")).alias("part"), F.min("conv_id").alias("first"), F.count("*").alias("members")), "prefix-blocks")
     compared = (blocks.join(families, "entered").where(F.col("part") | (F.col("conv_id") == F.col("first")))
                 .select("conv_id", "block", "part", "members"))
     looked_at = steps.join(compared, ["conv_id", "block"])
