@@ -57,13 +57,14 @@ def validate_delta(parsed: DataFrame) -> dict:
 
 
 def apply_service_delta(t: Tables, run_date: dt.date, services: DataFrame, out: str,
-                        verdict: dict | None = None) -> DayOutcome:
+                        verdict: dict | None = None, lines: DataFrame | None = None) -> DayOutcome:
     """Validate the date's delta, quarantine its rejected lines and write the merged services.
 
     Fails (writes nothing but the quarantine) above the reject limit or on a key violation.
-    ``verdict`` is the date's verdict when the caller has already computed it.
+    ``verdict`` is the date's verdict when the caller has already computed it; ``lines`` are its delta
+    lines when they do not come from the stored table.
     """
-    parsed = parse_delta_lines(day_lines(t, run_date))
+    parsed = parse_delta_lines(day_lines(t, run_date) if lines is None else lines)
     verdict = validate_delta(parsed) if verdict is None else verdict
     outcome = DayOutcome(run_date, applied=False)
     quarantine = validation.rejected(parsed).select("path", "run_date", "line_no", "line", "reject_reason")
@@ -111,12 +112,11 @@ def daily_service_update(spark: SparkSession, root: str, run_date=None, out: str
 
 
 def contact_update_for(t: Tables, day: dt.date, services: DataFrame, contacts: DataFrame,
-                       out: str, verdict: dict | None = None) -> DayOutcome:
+                       out: str, verdict: dict | None = None, lines: DataFrame | None = None) -> DayOutcome:
     """Service update, then the ordered contact rules over the updated services.
 
-    Raises before anything is written when a debtor id is null or repeated."""
-    updates.require_unique_debtors(t.moroso)
-    outcome = apply_service_delta(t, day, services, out, verdict)
+    Callers check the debtor ids first (``require_unique_debtors``), before they write anything."""
+    outcome = apply_service_delta(t, day, services, out, verdict, lines)
     if outcome.applied:
         merged = t.spark.read.parquet(outcome.outputs["master_servicio"])
         restamp_and_write(t, day, merged, contacts, out, outcome)
@@ -127,7 +127,7 @@ def contact_result(spark: SparkSession, outcome: DayOutcome) -> DataFrame:
     return spark.read.parquet(outcome.outputs["contact_audit"]).select(*CONTACT_RESULT)
 
 
-def _empty_contacts(spark: SparkSession) -> DataFrame:
+def no_contacts(spark: SparkSession) -> DataFrame:
     schema = TABLE_SCHEMAS["detalle_moroso"]
     fields = {f.name: f for f in schema.fields}
     return spark.createDataFrame([], StructType([
@@ -141,10 +141,11 @@ def daily_contact_update(spark: SparkSession, root: str, run_date=None, out: str
     t = Tables(spark, root)
     day = resolve_run_date(t, run_date)
     out = out or run_dir(spark, "daily_contact_update")
+    updates.require_unique_debtors(t.moroso)
     outcome = contact_update_for(t, day, t.master_servicio, t.detalle_moroso, out)
     if not outcome.applied:
         log.warning("contact update of %s not applied: %s", day, outcome.reason)
-        return _empty_contacts(spark)
+        return no_contacts(spark)
     return contact_result(spark, outcome)
 
 
@@ -183,6 +184,7 @@ def run_daily_load(spark: SparkSession, root: str, run_date=None, out: str | Non
             reason = "delta failed validation"
     if reason is not None:
         return DayOutcome(day, applied=False, reason=reason)
+    updates.require_unique_debtors(t.moroso)
     run_dates = spark.createDataFrame([(day,)], "run_date date")
     manifest = feeds.dated_feed_manifest(run_dates)
     outputs: dict[str, str] = {}
@@ -208,6 +210,6 @@ def daily_load(spark: SparkSession, root: str, run_date=None, out: str | None =
     outcome = run_daily_load(spark, root, run_date, out, debt_step)
     if not outcome.applied:
         log.warning("daily load of %s not applied: %s", outcome.run_date, outcome.reason)
-        return _empty_contacts(spark)
+        return no_contacts(spark)
     return contact_result(spark, outcome)
 

@@ -170,9 +170,9 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return zip_archives(archives).mapInArrow(_lines, LINE_SCHEMA)
 
 
-def read_landed_archives(spark, landing: str, glob: str = "*.zip") -> DataFrame:
-    """Archives as landed on storage, in the shape of ``debt_archives``: the run date comes from the
-    ``yyyy-MM-dd`` folder of the path."""
+def read_landed_archives(spark, landing: str | list[str], glob: str = "*.zip") -> DataFrame:
+    """Archives as landed on storage (a folder or paths), in the shape of ``debt_archives``: the run date comes
+    from the ``yyyy-MM-dd`` folder of the path."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(landing))
     return files.select(

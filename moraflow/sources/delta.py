@@ -6,10 +6,12 @@ Spark expressions, so it stays inside whole-stage codegen and splits across exec
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraflow.config import ACCOUNT_MAX_CHARS, SERVICE_MAX_CHARS
+from moraflow.operators.sizing import broadcast_if_small
+from moraflow.session import run_dir
 
 DELTA_FIELD_COUNT = 5
 # Reject reasons, in the order the checks run.
@@ -71,34 +73,32 @@ def parse_delta_lines(lines: DataFrame) -> DataFrame:
     return checked.select(F.inline(F.array(row)))
 
 
-def read_text_lines(spark: SparkSession, path: str, glob: str | None = None,
-                    encoding: str = "UTF-8") -> DataFrame:
-    """Read text files as ``(path, run_date, line_no, line)`` rows, one per line.
+def read_text_lines(spark: SparkSession, path: str | list[str], glob: str | None = None,
+                    encoding: str = "UTF-8", store: str | None = None) -> DataFrame:
+    """Read text files (a folder or paths) as ``(path, run_date, line_no, line)`` rows, one per line, in parallel within large files.
 
-    Each file is one row of the binary-file source, decoded (``encoding``: any charset Spark's
-    ``decode`` knows, such as UTF-8 or ISO-8859-1) and split into lines on the executor (JVM-side),
-    so line numbers are exact within the file. Lines end at CRLF or LF. ``run_date`` is taken from a
-    ``yyyy-MM-dd`` folder in the path when there is one.
+    Lines end at CRLF or LF; ``line_no`` counts all of a file's lines from 1, blank ones too. ``encoding`` is any charset that
+    Spark's ``decode`` knows. ``run_date`` is taken from a ``yyyy-MM-dd`` folder in the path when there is one.
+
+    A file is read block by block, so a line's number is its place in its block plus the lines of all blocks before. The
+    lines are written to the folder ``store`` (by default a new one) first: read twice, a file might be cut into other blocks.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path)
-    text = F.decode(F.col("content"), encoding)
-    pieces = files.select(
-        F.col("path"),
-        F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1).alias("day"),
-        F.split(text, r"\r?\n", -1).alias("pieces"),
-    )
-    exploded = pieces.select("path", "day", "pieces", F.posexplode("pieces").alias("pos", "line"))
-    # text after the last terminator is a line only when it is not empty
-    kept = exploded.filter((F.col("pos") < F.size("pieces") - 1) | (F.col("line") != ""))
-    return kept.select(
-        "path",
-        F.when(F.col("day") != "", F.to_date("day")).alias("run_date"),
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-    )
+    store = store or run_dir(spark, "text_lines")
+    (reader.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                              F.monotonically_increasing_id().alias("at"), "value").write.parquet(store))
+    read = spark.read.schema("path string, block long, at long, value string").parquet(store)
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (read.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .select("path", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")))
+    text = F.make_valid_utf8("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    day = F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/", 1)
+    return read.join(broadcast_if_small(blocks), ["path", "block"]).select(
+        "path", F.when(day != "", F.to_date(day)).alias("run_date"),
+        (F.col("at") - F.col("first") + F.col("before") + 1).cast("int").alias("line_no"),
+        F.regexp_replace(text, r"\r\z", "").alias("line"))
 
 
 def delimited_delta_scan(spark: SparkSession, path: str, glob: str = "MASTER_SERVICIO_DELTA_*.txt",

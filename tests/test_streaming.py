@@ -128,3 +128,78 @@ def test_repeated_debtor_stops_the_contact_update(spark, tiny):
     require_unique_debtors(debtors)
     with pytest.raises(ValueError, match="null or repeated"):
         require_unique_debtors(debtors.unionByName(debtors.limit(1).withColumn("cod_luna", F.lit(-1).cast("long"))))
+
+
+def test_a_file_that_makes_an_applied_date_fail_takes_it_back(spark, tiny, scratch):
+    day = run_dates(tiny, "servicio_delta_lines")[0]
+    root = landing_root(tiny, scratch + "/root", {"servicio_delta_lines": [day], "debt_archives": [day]})
+    out = scratch + "/apply"
+    applied = jobs.feed_stream_apply(spark, root, out=out)
+    assert applied.filter(F.col("status_start") != F.col("status_final")).count() > 0
+    first = pq.read_table(os.path.join(root, "servicio_delta_lines.parquet", f"part-{day}.parquet"))
+    again = first.slice(0, 5).set_column(first.column_names.index("path"), "path", pa.array(["landing/again.txt"] * 5))
+    pq.write_table(again, os.path.join(root, "servicio_delta_lines.parquet", "part-repeated-keys.parquet"))
+    streamed = jobs.feed_stream_apply(spark, root, out=out)
+    batch = backfill.multi_day_backfill(spark, root, out=scratch + "/batch")
+    assert rows_of_spark(streamed.drop("last_applied_date")) == rows_of_spark(batch.drop("dates_changed"))
+    assert streamed.filter(F.col("last_applied_date").isNotNull()).count() == 0
+
+
+def test_polling_applies_files_that_land_while_it_runs(spark, tiny, scratch):
+    dates, archives = run_dates(tiny, "servicio_delta_lines")[:9], run_dates(tiny, "debt_archives")[:10]
+    whole = landing_root(tiny, scratch + "/whole", {"servicio_delta_lines": dates, "debt_archives": archives})
+    expected = jobs.polling_load_stream(spark, whole, out=scratch + "/at-once")
+    changed = {r.run_date: r["count"] for r in backfill.daily_changed_contacts(spark, whole).groupBy("run_date").count().collect()}
+    plan = backfill.date_plan(Tables(spark, whole))
+    for r in expected.collect():
+        assert (r.outcome == "applied") == (r.run_date in plan.applied) and r.contacts_changed == changed.get(r.run_date, 0)
+        assert (r.outcome == "failed") == (r.run_date in dict(plan.skipped)) and (r.reason is None) == (r.outcome == "applied")
+
+    root = landing_root(tiny, scratch + "/root", {"servicio_delta_lines": [], "debt_archives": archives[5:]})
+    steps = [("servicio_delta_lines", dates[4:]), ("debt_archives", archives[:5])]
+
+    def land_next(query):
+        query.processAllAvailable()
+        if not steps:
+            return True
+        land(tiny, root, *steps.pop(0))
+        return False
+
+    jobs.polling_load_stream(spark, root, out=scratch + "/polled", interval="1 second", stop=land_next)
+    land(tiny, root, "servicio_delta_lines", dates[:4])  # while nothing runs
+    resumed = jobs.polling_load_stream(spark, root, out=scratch + "/polled", interval="1 second")
+    assert rows_of_spark(resumed) == rows_of_spark(expected)
+
+
+def test_a_replaced_file_is_read_again_once(spark, tiny, scratch):
+    day = run_dates(tiny, "servicio_delta_lines")[0]
+    rows = [r for r in pq.read_table(f"{tiny}/servicio_delta_lines.parquet").to_pylist() if r["run_date"] == day]
+    folder = f"{scratch}/landing/{day}"
+    os.makedirs(folder)
+    archive = next(r["content"] for r in pq.read_table(f"{tiny}/debt_archives.parquet").to_pylist() if r["run_date"] == day)
+
+    def write(name, content):
+        with open(f"{folder}/{name}", "wb") as out:
+            out.write(content)
+
+    def batches():
+        return sum(n.isdigit() for n in os.listdir(f"{scratch}/out/checkpoint/offsets"))
+
+    def run():
+        return jobs.landed_feed_stream(spark, tiny, f"{scratch}/landing", out=f"{scratch}/out", interval="1 second")
+
+    delta = "".join(r["line"] + "\r\n" for r in sorted(rows, key=lambda r: (r["path"], r["line_no"]))).encode()
+    write("DELTA.txt", delta)
+    write("DEBT.zip", archive[:len(archive) // 2])
+    assert [tuple(r)[1:] for r in run().outcomes().collect()] == [("failed", "bad_archive", 0)]
+    write("DEBT.zip", archive)
+    feed = run()
+    (outcome,) = feed.outcomes().collect()
+    assert outcome.outcome == "applied" and outcome.contacts_changed > 0
+    assert feed.changes().agg(F.sum("dates_changed")).first()[0] == outcome.contacts_changed
+    seen = batches()
+    assert run().outcomes().collect() == [outcome] and batches() == seen
+    write("DELTA.txt", b"")  # the newest version counts, even an empty one
+    assert [tuple(r)[1:] for r in run().outcomes().collect()] == [("waiting", "no_delta", 0)]
+    write("DELTA.txt", delta + delta)
+    assert [tuple(r)[1:] for r in run().outcomes().collect()] == [("failed", "keys", 0)]
