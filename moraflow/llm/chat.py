@@ -32,52 +32,72 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
-    """``conv_id, window, text, tokens, new_from, loss`` from rows of ``conv_id, turn, role, text``.
-
-    ``new_from`` is where the turns begin that no earlier window had as new; ``loss`` lists ``start`` and ``length``
-    of the assistant texts to learn, in code points of ``text``. Turns are sorted by ``turn`` (null first), then role
-    and text; repeated rows are repeated turns. Null roles and texts are empty, and rows without ``conv_id`` form
-    one conversation. A turn longer than the budget gets a window of its own.
-    """
-    turn = (conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), escape(F.col("text")).alias("said"))
-            .withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)))
-            .withColumn("shown", F.concat("head", "said", F.lit(END)))
-            .withColumn("size", F.regexp_count("said", F.lit(_TOKEN)) + _MARKUP_TOKENS))
-    order = W.partitionBy("conv_id").orderBy("turn", "role", "said")
-    upto = order.rowsBetween(W.unboundedPreceding, W.currentRow)
-    summed = turn.select("conv_id", F.struct(
-        F.row_number().over(order).alias("at"), "role", "shown", "size", F.length("head").alias("head"), F.length("said").alias("said"),
-        F.sum("size").over(upto).alias("upto"), F.sum(F.length("shown")).over(upto).alias("chars")).alias("t"))
-    turns = summed.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+def _spot(half: int) -> Column:
+    """Half of a turn's 128-bit name, by which its text finds its windows; equal turns share it."""
+    known = (F.col("conv_id").isNull(), F.col("turn").isNull(), "conv_id", "turn")
+    return F.xxhash64(*(known if half else reversed(known)), F.lit(half), *(("role", "text") if half else ("text", "role")))
+
+
+def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """Which turns each window shows, from sizes alone: ``conv_id, window, at, new, a, b``."""
+    order = W.partitionBy("conv_id").orderBy("turn", "role", "a", "b")
+    placed = turns.select("conv_id", "role", "size", F.struct(
+        F.row_number().over(order).alias("at"), (F.sum("size").over(order.rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("size")).alias("before"),
+        "size", "a", "b", (F.col("role") == "system").alias("system")).alias("t"))
+    talks = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     first = F.get("turns", F.lit(0))
-    has_system = first["role"] == "system"
-    room = F.lit(budget) - F.when(has_system, first["size"]).otherwise(0)
+    room = F.lit(budget) - F.when(first["system"], first["size"]).otherwise(0)
 
     def cut(spans: Column, t: Column) -> Column:
         """Begin a span at ``t`` when the tokens since the last span's first turn no longer fit."""
         last = F.element_at(spans, -1)
         free = F.col("room") - F.when(last["from_turn"] > 1, history).otherwise(0)
-        begun = F.struct(t["at"].alias("from_turn"), (t["upto"] - t["size"]).alias("tokens"))
-        return F.when((t["upto"] - last["tokens"] > free) & (t["at"] > last["from_turn"]), F.concat(spans, F.array(begun))).otherwise(spans)
+        begun = F.struct(t["at"].alias("from_turn"), t["before"].alias("tokens"))
+        return F.when((t["before"] + t["size"] - last["tokens"] > free) & (t["at"] > last["from_turn"]), F.concat(spans, F.array(begun))).otherwise(spans)
+
+    def shown(span: Column, window: Column) -> Column:
+        # every turn has its markup's tokens, so the history cannot reach further back than this
+        reach = F.least(F.lit(history // _MARKUP_TOKENS), span["from_turn"] - 1)
+        old = F.filter(F.slice("turns", span["from_turn"] - reach, reach), lambda t: span["tokens"] - t["before"] <= history)
+        start = F.when(first["system"] & (span["from_turn"] > 1) & ((F.size(old) == 0) | (F.get(old, F.lit(0))["at"] > 1)), F.slice("turns", 1, 1))
+        until = F.coalesce(F.get("spans", window + 1)["from_turn"], F.size("turns") + 1)
+        new = F.slice("turns", span["from_turn"], until - span["from_turn"])
+        return F.struct(window.alias("window"), span["from_turn"].alias("from_turn"), F.concat(F.coalesce(start, F.slice("turns", 1, 0)), old, new).alias("turns"))
 
     begin = F.array(F.struct(F.lit(1).alias("from_turn"), F.lit(0).cast("long").alias("tokens")))
-    spans = (turns.withColumn("has_system", has_system).withColumn("room", room)
-             .withColumn("spans", F.aggregate("turns", begin, cut))
-             .select("*", F.posexplode("spans").alias("window", "span"))
-             .withColumn("until", F.coalesce(F.get("spans", F.col("window") + 1)["from_turn"], F.size("turns") + 1)))
-    new = F.filter("turns", lambda t: (t["at"] >= F.col("span.from_turn")) & (t["at"] < F.col("until")))
-    old = F.filter("turns", lambda t: (t["at"] < F.col("span.from_turn")) & (
-        (F.col("has_system") & (t["at"] == 1)) | (F.col("span.tokens") - t["upto"] + t["size"] <= history)))
-    shown = spans.select("conv_id", "window", new.alias("new"), old.alias("old"))
-    joined = shown.withColumn("before", F.array_join(F.col("old.shown"), "")).withColumn("new_from", F.length("before"))
-    skipped = F.get("new", F.lit(0))["chars"] - F.length(F.get("new", F.lit(0))["shown"])
-    loss = F.transform(F.filter("new", lambda t: t["role"] == "assistant"), lambda t: F.struct(
-        (F.col("new_from") + t["chars"] - F.length(t["shown"]) - F.col("skipped") + t["head"]).cast("int").alias("start"),
-        t["said"].alias("length")))
-    tokens = F.aggregate(F.concat("old", "new"), F.lit(0).cast("long"), lambda n, t: n + t["size"])
-    return joined.withColumn("skipped", skipped).select(
-        "conv_id", "window", F.concat("before", F.array_join(F.col("new.shown"), "")).alias("text"), tokens.alias("tokens"), "new_from", loss.alias("loss"))
+    windows = (talks.withColumn("room", room).withColumn("spans", F.aggregate("turns", begin, cut))
+               .select("conv_id", F.explode(F.transform("spans", shown)).alias("w")))
+    return (windows.select("conv_id", "w.window", "w.from_turn", F.explode("w.turns").alias("t"))
+            .select("conv_id", "window", "t.at", (F.col("t.at") >= F.col("from_turn")).alias("new"), "t.a", "t.b"))
+
+
+def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+    """``conv_id, window, text, tokens, new_from, loss`` from rows of ``conv_id, turn, role, text`` and any other columns.
+
+    ``new_from`` is where the turns begin that no earlier window had as new; ``loss`` lists ``start`` and ``length``
+    of the assistant texts to learn, in code points of ``text``. Turns are sorted by ``turn`` (null first), then role;
+    repeated rows are repeated turns. Null roles and texts are empty, and rows without ``conv_id`` form
+    one conversation. A turn longer than the budget gets a window of its own.
+
+    Windows are cut from the turns' sizes; the texts join them one turn at a time, so a conversation may be of any length.
+    """
+    turns = (conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+             .select("*", _spot(0).alias("a"), _spot(1).alias("b")).withColumn("said", escape(F.col("text")))
+             .withColumn("size", F.regexp_count("said", F.lit(_TOKEN)) + _MARKUP_TOKENS))
+    spans = _spans(turns.select("conv_id", "turn", "role", "size", "a", "b"), budget, history)
+    texts = turns.select("a", "b", "role", "size", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)).alias("head"), "said").dropDuplicates(["a", "b"])
+    whole = F.concat("head", "said", F.lit(END))
+    window = (spans.join(texts, ["a", "b"]).groupBy("conv_id", "window").agg(F.sum("size").alias("tokens"), F.sort_array(F.collect_list(F.struct(
+        "at", "new", (F.col("role") == "assistant").alias("learn"), whole.alias("shown"), F.length("head").alias("head"), F.length("said").alias("said")))).alias("turns")))
+
+    def learn(seen: Column, t: Column) -> Column:
+        span = F.array(F.struct((seen["at"] + t["head"]).alias("start"), t["said"].alias("length")))
+        return F.struct((seen["at"] + F.length(t["shown"])).alias("at"), F.when(t["new"] & t["learn"], F.concat(seen["loss"], span)).otherwise(seen["loss"]).alias("loss"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
+    before = F.aggregate(F.filter("turns", lambda t: ~t["new"]), F.lit(0), lambda n, t: n + F.length(t["shown"]))
+    return window.select("conv_id", "window", F.array_join("turns.shown", "").alias("text"), "tokens", before.alias("new_from"),
+                         F.aggregate("turns", nothing, learn)["loss"].alias("loss"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Chat windows read back exactly; URL rules and the trees beside them."""
 
+import hashlib
+
 from moraflow.llm import chat, urls
 from moraflow.llm.context_tree import fit
 
@@ -23,6 +25,21 @@ def test_conversations_survive_formatting(spark):
     assert chat.read_back(chat.chat_windows(conversations.limit(0))).collect() == []
 
 
+def test_window_digests_and_a_conversation_of_many_turns(spark):
+    """The digests equal those of the turns themselves; one conversation has 100,000 turns."""
+    # turns made up for the test
+    rows = [(1, i, ("user", "assistant")[i % 2], f"{i} </s> \\ say {i * 7919}") for i in range(100_000)] + [(2, 1, "assistant", None), (2, None, "system", "é")]
+    frame = spark.createDataFrame([(*r, "x", 5) for r in rows], "conv_id long, turn long, role string, text string, window string, size int")
+    found = {r.conv_id: r for r in chat.window_digest(frame).collect()}
+    assert set(found) == {1, 2}
+    for conv, r in found.items():
+        turns = [(t[2], t[3] or "") for t in sorted((t for t in rows if t[0] == conv), key=lambda t: (t[1] is not None, t[1] or 0))]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(turns), len(learned)) and r.formatted_chars >= sum(len(role + text) for role, text in turns)
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_url_verdicts(spark):
     hosts = ["a.net", "B.example.NET", "example.com", "x.example.org", "notnet.com", "cheap-pills.com"]
     rows = [(i, f"http://{hosts[i % 6]}/{('en', 'de', 'fr')[i % 3]}/{i}?q={i}") for i in range(120)]
