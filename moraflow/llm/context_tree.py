@@ -1,16 +1,19 @@
 """Context-tree weighting over bytes: each byte is eight binary decisions, and every decision mixes
 the Krichevsky-Trofimov estimates of all context depths by how well each depth explained training.
 
-A *gram* is ``depth`` context bytes followed by the byte they predict, packed into an integer. The
+A *gram* is ``DEPTH`` context bytes followed by the byte they predict, packed into an integer. The
 training corpus enters only as gram counts, so the counting is an ordinary distributed sum.
+
+The trees hang together only near their roots: below a node of ``SPLIT`` context bytes each subtree stands alone. So grams are dealt
+out by their nearest bytes, every part sums up its own subtrees (``branch_sums``), the roots are joined from these sums, whose number
+depends on the alphabet alone (``Roots``), and every part then gives the probability of its grams (``log10_of``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
+DEPTH, SPLIT = 5, 2
 _SMALL = 4096
 _LOG_HALVES = np.concatenate([[0.0], np.cumsum(np.log(np.arange(_SMALL) + 0.5))])
 _LOG_FACTORIALS = np.concatenate([[0.0], np.cumsum(np.log(np.arange(_SMALL) + 1.0))])
@@ -41,73 +44,84 @@ def grams_of(padded: np.ndarray, depth: int) -> np.ndarray:
     return grams
 
 
-@dataclass
-class ContextTree:
-    """Per bit of the next byte and per depth: sorted node keys (context bytes and the bits before this one)
-    and the weighted probability of a one when no deeper context has been seen."""
-
-    keys: list[list[np.ndarray]]
-    ones: list[list[np.ndarray]]
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte given its context."""
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            nodes = _nodes(grams, bit)
-            one = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
-            for d in range(len(self.keys[bit]) - 1, -1, -1):
-                keys = self.keys[bit][d]
-                if not len(keys) or not len(open_):
-                    continue
-                wanted = nodes[open_] & ((1 << 8 * (d + 1)) - 1)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = keys[at] == wanted
-                one[open_[found]] = self.ones[bit][d][at[found]]
-                open_ = open_[~found]
-            total += np.log10(np.where((grams >> (7 - bit)) & 1, one, 1 - one))
-        return total
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
 
 
 def _nodes(grams: np.ndarray, bit: int) -> np.ndarray:
+    """The deepest node that decides ``bit``: the context bytes, then a one and the bits before this one."""
     return (grams >> 8 << 8) | (1 << bit) | ((grams & 255) >> (8 - bit))
 
 
-def fit(grams: np.ndarray, counts: np.ndarray, depth: int) -> ContextTree:
-    """Build the weighted trees, one for each bit, from distinct grams and how often each occurred."""
-    trees = [_fit_bit(_nodes(grams, b), (grams >> (7 - b)) & 1, counts.astype(np.float64), depth) for b in range(8)]
-    return ContextTree([keys for keys, _ in trees], [ones for _, ones in trees])
-
-
-def _fit_bit(nodes: np.ndarray, bits: np.ndarray, counts: np.ndarray, depth: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    level, where = np.unique(nodes, return_inverse=True)
-    n1 = np.bincount(where, counts * bits, len(level))
-    n0 = np.bincount(where, counts * (1 - bits), len(level))
-    keys, zeros, ones, parents = [level], [n0], [n1], []
-    for d in range(depth, 0, -1):
-        level, where = np.unique(level & ((1 << 8 * d) - 1), return_inverse=True)
-        n0, n1 = (np.bincount(where, n, len(level)) for n in (n0, n1))
-        parents.append(where)
-        keys.append(level)
-        zeros.append(n0)
-        ones.append(n1)
-    # from the deepest level up: how much of each node's weight lies on stopping there
-    stop = [np.ones(len(keys[0]))]
-    weighted = log_kt(zeros[0], ones[0])
-    for i, where in enumerate(parents, 1):
-        here = log_kt(zeros[i], ones[i])
-        both = np.logaddexp(here, np.bincount(where, weighted, len(keys[i])))
-        stop.append(np.exp(here - both))
-        weighted = both - np.log(2)
-    # from the root down: mix the estimates of all depths passed on the way
-    mixed, rest, kept_keys, kept_ones = np.zeros(len(keys[-1])), np.ones(len(keys[-1])), [], []
-    for i in range(depth, -1, -1):
-        estimate = (ones[i] + 0.5) / (zeros[i] + ones[i] + 1)
-        # a node that saw just what its parent saw predicts the same, so the parent can stand for it
-        own = np.ones(len(keys[i]), bool) if i == depth else zeros[i] + ones[i] != (zeros[i + 1] + ones[i + 1])[parents[i]]
-        kept_keys.append(keys[i][own])
-        kept_ones.append((mixed + rest * estimate)[own].astype(np.float32))
-        if i:
-            mixed, rest = mixed + rest * stop[i] * estimate, rest * (1 - stop[i])
-            mixed, rest = mixed[parents[i - 1]], rest[parents[i - 1]]
-    return kept_keys, kept_ones
+class _Subtrees:
+    """Levels of one bit's tree, deepest first, up to the nodes of ``SPLIT`` context bytes: sorted ``keys``, counts, each node's
+    place in the next level (``parents``), the share of its weight that stops there, and the log weight of the last level."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, bit: int):
+        level, where = np.unique(_nodes(grams, bit), return_inverse=True)
+        one = (grams >> (7 - bit)) & 1
+        zeros, ones = (np.bincount(where, counts * chosen, len(level)) for chosen in (1 - one, one))
+        self.keys, self.zeros, self.ones, self.parents = [level], [zeros], [ones], []
+        self.stop, self.weight = [np.ones(len(level))], log_kt(zeros, ones)
+        for depth in range(DEPTH - 1, SPLIT - 1, -1):
+            level, where = np.unique(level & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            zeros, ones = (np.bincount(where, n, len(level)) for n in (zeros, ones))
+            stop, weight = _weigh(zeros, ones, np.bincount(where, self.weight, len(level)))
+            self.parents.append(where)
+            for kept, new in ((self.keys, level), (self.zeros, zeros), (self.ones, ones), (self.stop, stop)):
+                kept.append(new)
+            self.weight = weight
+
+
+def _weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much of a node's weight lies on stopping there, and its log weight, from the log weight ``below`` it."""
+    here = log_kt(zeros, ones)
+    both = np.logaddexp(here, below)
+    return np.exp(here - both), both - np.log(2)
+
+
+def branch_sums(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of ``SPLIT`` - 1 context bytes with what these grams add to their zeros, ones and log weight below."""
+    parts = []
+    for bit in range(8):
+        tree = _Subtrees(grams, counts, bit)
+        level, where = np.unique(tree.keys[-1] & ((1 << 8 * SPLIT) - 1), return_inverse=True)
+        parts.append([level, *(np.bincount(where, v, len(level)) for v in (tree.zeros[-1], tree.ones[-1], tree.weight))])
+    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+
+
+class Roots:
+    """The trees' first levels, dense by node: the probability of a one where no deeper node is known, and what the estimates of
+    deeper nodes are added to (``mixed``) and weighted with (``rest``)."""
+
+    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray):
+        size = 1 << 8 * SPLIT
+        zeros, ones, below = (np.bincount(nodes, v, size) for v in (zeros, ones, below))
+        near = np.arange(size) & 255
+        stop, weight = _weigh(zeros, ones, below)
+        zeros0, ones0, below0 = (np.bincount(near, np.where(zeros + ones > 0, v, 0), 256) for v in (zeros, ones, weight))
+        stop0, first = _weigh(zeros0, ones0, below0)[0], _estimate(zeros0, ones0)
+        mixed, rest = (stop0 * first)[near], (1 - stop0)[near]
+        here = _estimate(zeros, ones)
+        self.one = np.where(zeros + ones > 0, mixed + rest * here, first[near])
+        self.mixed, self.rest = mixed + rest * stop * here, rest * (1 - stop)
+
+
+def log10_of(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray, roots: Roots) -> np.ndarray:
+    """log10 probability of the last byte of each gram in ``wanted``, given its context; ``grams`` are all known ones with the same
+    nearest bytes, and ``counts`` how often each occurred."""
+    total, near = np.zeros(len(wanted)), (1 << 8 * SPLIT) - 1
+    for bit in range(8):
+        tree, nodes = _Subtrees(grams, counts, bit), _nodes(wanted, bit)
+        one = roots.one[nodes & near]
+        mixed, rest = roots.mixed[tree.keys[-1] & near], roots.rest[tree.keys[-1] & near]
+        for i in range(DEPTH - SPLIT, -1, -1):
+            here, keys = _estimate(tree.zeros[i], tree.ones[i]), tree.keys[i]
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, asked := nodes & ((1 << 8 * (DEPTH - i + 1)) - 1)), len(keys) - 1)
+                one = np.where(keys[at] == asked, (mixed + rest * here)[at], one)
+            if i:
+                mixed, rest = mixed + rest * tree.stop[i] * here, rest * (1 - tree.stop[i])
+                mixed, rest = mixed[tree.parents[i - 1]], rest[tree.parents[i - 1]]
+        total += np.log10(np.where((wanted >> (7 - bit)) & 1, one, 1 - one))
+    return total

@@ -1,7 +1,8 @@
 """Score texts with a byte model learned from the corpus, beside a plain word-frequency score.
 
 Tasks count the words and byte grams of their training texts and Spark adds the counts up. The grams make a
-context tree (see ``context_tree``), whose bits give every text its code length.
+context tree (see ``context_tree``), which lies spread over the executors in parts. Texts look up common words and grams inside their
+own tasks and are joined with the results of all others.
 """
 
 from __future__ import annotations
@@ -10,19 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from moraflow.llm import tables
-from moraflow.llm.context_tree import fit, grams_of
+from moraflow.llm.context_tree import DEPTH, SPLIT, Roots, branch_sums, grams_of, log10_of
 from moraflow.llm.words import hashed_texts, text_blocks
 
-DEPTH = 5
-#: distinct grams that fit the driver and the workers; a corpus with more is modelled one byte less deep
-MAX_GRAMS = 12_000_000
-#: a word is looked up inside the scoring tasks if it makes up at least one in so many training tokens, which
-#: bounds their number; the counts of all other words are joined
-FREQUENT = 4_000_000
+#: a word or gram is looked up inside the scoring tasks if it makes up at least one in so many of the training corpus, which
+#: bounds their number
+FREQUENT_WORDS, FREQUENT_GRAMS = 4_000_000, 16_000_000
+#: distinct grams of one part of the tree, about
+PART_GRAMS = 250_000
 END = 0
 _PIECE = 1 << 21
 _FLUSH = 3_000_000
@@ -76,6 +77,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield grams.take()
 
 
+def _in_parts(grams: DataFrame, distinct: int) -> GroupedData:
+    """Grams dealt out by their nearest context bytes."""
+    near = F.shiftright("key", 8).bitwiseAND((1 << 8 * SPLIT) - 1)
+    return grams.groupBy(F.pmod(F.xxhash64(near), F.lit(distinct // PART_GRAMS + 1)).alias("part"))
+
+
+def _roots(grams: DataFrame, distinct: int) -> Roots:
+    def add_up(part: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("node", "zeros", "ones", "below"), branch_sums(part["key"].to_numpy(), part["n"].to_numpy()), strict=True)))
+
+    sums = (_in_parts(grams, distinct).applyInArrow(add_up, "node long, zeros double, ones double, below double")
+            .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow())  # at most 256 * 255 nodes
+    return Roots(*(sums[c].to_numpy() for c in ("node", "zeros", "ones", "below")))
+
+
+def _gram_scores(grams: DataFrame, distinct: int, roots: Broadcast) -> DataFrame:
+    """``gram, bits``: the log10 probability of the ``wanted`` rows of ``grams`` (``key, n, wanted``)."""
+    def score(part: pa.Table) -> pa.Table:
+        keys, counts, wanted = (part[c].to_numpy() for c in ("key", "n", "wanted"))
+        return pa.table({"gram": keys[wanted], "bits": log10_of(keys[wanted], keys[counts > 0], counts[counts > 0], roots.value)})
+
+    return _in_parts(grams, distinct).applyInArrow(score, "gram long, bits double")
+
+
+def _lookup(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in ``known``, which is sorted and ends with the largest number, and whether it is there."""
+    place = np.searchsorted(known, keys)
+    return place, known[place] == keys
+
+
+def _per_text(keys: np.ndarray, owner: np.ndarray, texts: int) -> list[np.ndarray]:
+    return np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=texts))[:-1])
+
+
 def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``, learned from ``learn``
     (both ``doc_id``, ``text`` and any other columns).
@@ -87,52 +122,60 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = tables.stored(learn.select("text").mapInArrow(_count, "kind int, key long, n long")
                            .groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    words = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
+    words, grams = (counts.where(F.col("kind") == kind).select("key", "n") for kind in (0, 1))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_grams, distinct_grams = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = total + 0.5 * (distinct + 1)
-    grams, depth = counts.where("kind = 1").select("key", "n"), DEPTH
-    while depth > 1 and grams.limit(MAX_GRAMS + 1).count() > MAX_GRAMS:
-        grams = tables.stored(grams.groupBy((F.col("key").bitwiseAND((1 << 8 * depth) - 1)).alias("key")).agg(F.sum("n").alias("n")), "grams")
-        depth -= 1
-    found = grams.toArrow()
-    tree = fit(found["key"].to_numpy(), found["n"].to_numpy(), depth)
-    often = words.where(F.col("n") * FREQUENT >= total).orderBy("word").toArrow()
-    model = spark.sparkContext.broadcast((tree, np.append(often["word"].to_numpy(), np.iinfo(np.int64).max), np.append(often["n"].to_numpy(), 0)))
+    roots = spark.sparkContext.broadcast(_roots(grams, distinct_grams))
+    often = words.where(F.col("n") * FREQUENT_WORDS >= total).orderBy("key").toArrow()
+    common = _gram_scores(grams.withColumn("wanted", F.col("n") * FREQUENT_GRAMS >= n_grams), distinct_grams, roots).orderBy("gram").toArrow()
+    last = np.iinfo(np.int64).max
+    model = spark.sparkContext.broadcast((np.append(often["key"].to_numpy(), last), np.append(often["n"].to_numpy(), 0),
+                                          np.append(common["gram"].to_numpy(), last), np.append(common["bits"].to_numpy(), 0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, often, times = model.value
+        often, times, common, common_bits = model.value
         for batch in batches:
             texts, n = batch.column("text"), batch.num_rows
             tokens, known, base, bits = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
             rare: list[np.ndarray] = []
+            rare_grams: list[np.ndarray] = []
             for first, hashes, at in hashed_texts(texts, lower=True):
                 k, sizes = len(at) - 1, np.diff(at) + 1
                 keys = np.append(hashes.view(np.int64), np.full(k, END))
                 owner = np.append(np.repeat(np.arange(k), sizes - 1), np.arange(k))
-                place = np.searchsorted(often, keys)
-                hit = often[place] == keys
+                place, hit = _lookup(keys, often)
                 here = slice(first, first + k)
                 tokens[here], known[here] = sizes, np.bincount(owner[hit], minlength=k)
                 base[here] = np.bincount(owner[hit], np.log10((times[place[hit]] + 0.5) / size), k)
-                left, cuts = keys[~hit], np.cumsum(np.bincount(owner[~hit], minlength=k))
-                order = np.argsort(owner[~hit], kind="stable")
-                rare += np.split(left[order], cuts[:-1])
+                rare += _per_text(keys[~hit], owner[~hit], k)
             for first, block in text_blocks(texts):
-                for found, text in coded_grams(block, depth):
+                missed = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+                for found, text in coded_grams(block, DEPTH):
                     unique, where = np.unique(found, return_inverse=True)
-                    bits[first:first + len(block)] += np.bincount(text, tree.log10(unique)[where], len(block))
+                    place, hit = _lookup(unique, common)
+                    bits[first:first + len(block)] += np.bincount(text, np.where(hit, common_bits[place], 0)[where], len(block))
+                    left = ~hit[where]
+                    missed.append((found[left], text[left]))
+                rare_grams += _per_text(*(np.concatenate(m) for m in zip(*missed, strict=True)), len(block))
+            lists = [pa.array(r, pa.list_(pa.int64())) for r in (rare, rare_grams)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(tokens), pa.array(known), pa.array(base), pa.array(bits),
-                 pa.array(rare, pa.list_(pa.int64()))], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(tokens), pa.array(known), pa.array(base), pa.array(bits), *lists],
+                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "rare_grams"])
 
     scored = tables.stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "scored-texts")
+        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_grams array<long>"), "scored-texts")
     seen = F.coalesce("n", F.lit(0))
-    rest = (scored.select(F.col("row").alias("of_row"), F.explode("rare").alias("word")).join(words, "word", "left")
+    rest = (scored.select(F.col("row").alias("of_row"), F.explode("rare").alias("key")).join(words, "key", "left")
             .groupBy("of_row").agg(F.sum(F.log10((seen + 0.5) / F.lit(size))).alias("rest"), F.count("n").alias("rest_known")))
-    return scored.join(rest, F.col("row") == F.col("of_row"), "left").select(
+    # rare grams are scored by the tree's parts, those that only these texts hold too
+    met = scored.select(F.col("row").alias("of_row"), F.explode("rare_grams").alias("gram")).groupBy("of_row", "gram").agg(F.count("*").alias("times"))
+    asked = grams.withColumn("wanted", F.lit(False)).unionByName(met.select(F.col("gram").alias("key"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted")))
+    answers = _gram_scores(asked.groupBy("key").agg(F.sum("n").alias("n"), F.bool_or("wanted").alias("wanted")), distinct_grams, roots)
+    more = met.join(answers, "gram").groupBy(F.col("of_row").alias("in_row")).agg(F.sum(F.col("bits") * F.col("times")).alias("more"))
+    return scored.join(rest, F.col("row") == F.col("of_row"), "left").join(more, F.col("row") == F.col("in_row"), "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

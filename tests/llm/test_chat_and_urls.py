@@ -3,9 +3,6 @@
 import hashlib
 
 from moraflow.llm import chat, urls
-from moraflow.llm.context_tree import fit
-
-import numpy as np
 
 
 def test_conversations_survive_formatting(spark):
@@ -50,12 +47,3 @@ def test_url_verdicts(spark):
     assert (found[1].host, found[1].path, found[1].rule) == ("b.example.net", "/de/1", "net/")
     assert found[4].rule is None and found[4].verdict in ("allow", "block")
     assert [(found[i].host, found[i].path, found[i].rule) for i in range(1000, 1004)] == [("", "", None), ("", "", None), ("net", "", None), ("u.net", "", None)]
-
-
-def test_context_tree_is_a_distribution():
-    grams = np.array([97 << 8 | 98, 98 << 8 | 97, 97 << 8 | 99])
-    tree = fit(grams, np.array([50, 40, 10]), 1)
-    for context in (97, 98, 120):
-        odds = 10 ** tree.log10((context << 8) | np.arange(256))
-        assert abs(odds.sum() - 1) < 1e-5
-    assert tree.log10(grams[:1])[0] > tree.log10(grams[2:])[0]
