@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moraflow.operators import diagnostics
+from moraflow.operators import diagnostics, groups
 from moraflow.plans.contacts import pair_flags, restamped
 from moraflow.sources.tables import Tables
 
@@ -52,3 +52,9 @@ def approx_distinct_phones_by_system(spark: SparkSession, root: str) -> DataFram
 def approx_link_fanout_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of customers per debtor link."""
     return diagnostics.approx_link_fanout_quantiles(Tables(spark, root).master_cliente)
+
+
+def debtor_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Debtors that a shared customer link or phone connects, over any number of steps, with their group and its size."""
+    t = Tables(spark, root)
+    return groups.debtor_groups(t.moroso, t.detalle_moroso)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moraflow.config import EXPORT_CLIENT_ID
@@ -11,7 +11,7 @@ from moraflow.operators import export
 from moraflow.operators.sizing import broadcast_if_small
 from moraflow.plans.common import as_date
 from moraflow.session import run_dir
-from moraflow.sinks.text import LINE_SEPARATOR, read_report_lines, report_text_export_by
+from moraflow.sinks.text import LINE_SEPARATOR, ordered_text_export, read_report_lines, report_text_export_by
 from moraflow.sinks.text import report_text_export as write_report
 from moraflow.sources.tables import Tables
 
@@ -111,3 +111,22 @@ def export_supplement(spark: SparkSession, root: str, client_id: int = EXPORT_CL
     report_text_export_by(missed.select("activity_date", F.coalesce("line", F.lit("")).alias("line")), "activity_date", names,
                           out_dir or run_dir(spark, "export_supplement"))
     return missed
+
+
+def ordered_activity_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the whole period's activity as text files that form one sorted list in name order, and return every row with its place.
+
+    The sorted rows are stored once with a number that grows from range to range; a row's place follows from the sizes of the ranges
+    before its own. No row moves again for it.
+    """
+    store = run_dir(spark, "ordered_activity_archive")
+    activity = Tables(spark, root).export_activity.withColumn("line", F.coalesce("line", F.lit("")))
+    order = ["activity_date", "client_id", "recorded_at", "line"]
+    activity.orderBy(*order).withColumn("at", F.monotonically_increasing_id()).write.parquet(f"{store}/rows")
+    rows = spark.read.parquet(f"{store}/rows").withColumn("range", F.shiftright("at", 33))
+    ordered_text_export(rows, "line", ["at"], out or f"{store}/files")
+    ranges = rows.groupBy("range").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))  # one row per task that sorted
+    before = F.coalesce(F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = ranges.select("range", "first", before.alias("before"))
+    return rows.join(broadcast_if_small(starts), "range").select(
+        (F.col("at") - F.col("first") + F.col("before") + 1).alias("position"), *order)

@@ -23,14 +23,14 @@ def _date_dir(base: str, run_date) -> str:
     return f"{base.rstrip('/')}/run_date={run_date}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def snapshots_write(df: DataFrame, base: str, run_dates: Iterable) -> None:
     """Write the snapshots of all ``run_dates`` (``df`` has each row's ``run_date``) in one job and publish
     them once it is done."""
-    version = _new_version()
+    version = new_version()
     df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("run_date", "version").parquet(base)
     for run_date in run_dates:
         storage.create_empty(df.sparkSession, f"{_date_dir(base, run_date)}/version={version}/_SUCCESS")
@@ -38,7 +38,7 @@ def snapshots_write(df: DataFrame, base: str, run_dates: Iterable) -> None:
 
 def snapshot_write(df: DataFrame, base: str, run_date) -> str:
     """Write ``df`` as the snapshot of ``run_date``; returns the version folder written."""
-    target = f"{_date_dir(base, run_date)}/version={_new_version()}"
+    target = f"{_date_dir(base, run_date)}/version={new_version()}"
     df.write.mode("errorifexists").parquet(target)
     return target
 

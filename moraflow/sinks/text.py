@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moraflow.sinks import storage
+from moraflow.sinks.snapshots import new_version
 
 LINE_SEPARATOR = "\r\n"
 
@@ -73,6 +74,17 @@ def report_text_export_by(df: DataFrame, key: str, names: list[tuple[str, str]],
     return out_dir
 
 
+def ordered_text_export(df: DataFrame, column: str, order: list[str], base: str) -> str:
+    """Write the report lines of ``column`` as part files that, read in name order, are sorted by ``order``; returns their folder.
+
+    Each task writes one range of the order. A run writes a new version folder under ``base``; the newest one with ``_SUCCESS`` counts,
+    so a reader sees the old files or the new ones, never a mixture.
+    """
+    target = f"{base.rstrip('/')}/version={new_version()}"
+    lines_of(df.orderBy(*order), column).write.option("lineSep", LINE_SEPARATOR).text(target)
+    return target
+
+
 def read_report_lines(spark, path: str) -> DataFrame:
     """Read a report file back as ``(file_name, line)`` rows."""
     return (spark.read.option("lineSep", LINE_SEPARATOR).text(path)
