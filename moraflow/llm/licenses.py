@@ -37,6 +37,23 @@ WORDINGS = {
     "BSD-3-Clause": "Released under the BSD 3-Clause License. Licensed under the 3-clause BSD license."
         " Neither the name of nor the names of contributors may be used to endorse or promote products derived from this software"
         " without specific prior written permission. SPDX-License-Identifier: BSD-3-Clause.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1. Released under the GNU LGPL version 2.1."
+        " Redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 2.1."
+        " GNU Lesser General Public License Version 2.1, February 1999."
+        " SPDX-License-Identifier: LGPL-2.1. SPDX-License-Identifier: LGPL-2.1-only. SPDX-License-Identifier: LGPL-2.1-or-later.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3. Released under the GNU LGPL version 3."
+        " Redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 3."
+        " GNU Lesser General Public License Version 3, 29 June 2007."
+        " SPDX-License-Identifier: LGPL-3.0. SPDX-License-Identifier: LGPL-3.0-only. SPDX-License-Identifier: LGPL-3.0-or-later.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3. Released under the GNU AGPL version 3."
+        " Redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, version 3."
+        " GNU Affero General Public License Version 3, 19 November 2007."
+        " SPDX-License-Identifier: AGPL-3.0. SPDX-License-Identifier: AGPL-3.0-only. SPDX-License-Identifier: AGPL-3.0-or-later.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. Licensed under the Mozilla Public License, version 2.0."
+        " Mozilla Public License Version 2.0. SPDX-License-Identifier: MPL-2.0.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License. Licensed under the 2-clause BSD license. SPDX-License-Identifier: BSD-2-Clause.",
+    "ISC": "Released under the ISC License. Licensed under the ISC license. Permission to use, copy, modify, and/or distribute this software for any purpose"
+        " with or without fee is hereby granted. SPDX-License-Identifier: ISC.",
     "CC-BY-4.0": "Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License."
         " Creative Commons Attribution 4.0 International Public License. SPDX-License-Identifier: CC-BY-4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
@@ -47,7 +64,10 @@ WORDINGS = {
 }
 #: words that turn a statement into one of another license
 OTHER_LICENSE = {"GPL-2.0": {"lesser", "library", "affero"}, "GPL-3.0": {"lesser", "library", "affero"}}
-_SPEAKS_OF_RIGHTS = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|prior written permission"
+#: words that deny a statement when they stand inside it or shortly before
+DENIALS = {"not", "never", "neither", "nor", "no", "isn", "aren", "wasn", "cannot"}
+_SHORTLY = 3
+_SPEAKS_OF_RIGHTS = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|prior written permission|permission to use"
 #: the end of a sentence, of a paragraph (a line without words), or of a line with an SPDX tag
 _SENTENCE_END = r"(?<=[.!?])\s+|\R[^\w\r\n]*(?:\R[^\w\r\n]*)+|\R(?<=SPDX-License-Identifier:[^\r\n]{1,200}[\r\n]{1,2})|\R(?=[^\w\r\n]*SPDX-License-Identifier:)"
 #: the end of a sentence or line
@@ -71,30 +91,39 @@ class Matcher:
                       for name, text in wordings.items()}
         self.statements = {name: [_words(s) for s in re.split(r"(?<=\.)\s+(?=[A-Z])", text)] for name, text in wordings.items()}
 
-    def match(self, sentence: str) -> tuple[str | None, float, str]:
-        """License, share of the compressed size saved, and the words around the statement; no license when the
-        sentence lacks words of every statement of the best candidates."""
+    def match(self, sentence: str) -> list[tuple[str, float, str]]:
+        """Every license that the sentence states, with the share of the compressed size that its wording saves and the words around the
+        statement. All words of a statement must be there in order, without a denial inside it or shortly before."""
         data = sentence.encode()
         alone = len(self.plain.compress(data))
         saved = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.given.items()), reverse=True)
-        words = _words(sentence)
+        words, found = _words(sentence), []
         for share, name in saved:
             if share <= 0:
                 break
-            for statement in self.statements[name]:
-                steps = SequenceMatcher(None, statement, words, autojunk=False).get_opcodes()
-                if all(kind in ("equal", "insert") for kind, *_ in steps):
-                    extra = [w for kind, _, _, a, b in steps if kind == "insert" for w in words[a:b]]
-                    if OTHER_LICENSE.get(name, set()).isdisjoint(extra):
-                        return name, share, " ".join(extra)
-        return None, max(saved[0][0], 0.0), ""
+            confirmed = (self._around(name, statement, words) for statement in self.statements[name])
+            others = next((o for o in confirmed if o is not None), None)
+            if others is not None:
+                found.append((name, share, " ".join(others)))
+        return found
+
+    @staticmethod
+    def _around(name: str, statement: list[str], words: list[str]) -> list[str] | None:
+        """The words besides ``statement``, or None when the sentence does not make it."""
+        steps = SequenceMatcher(None, statement, words, autojunk=False).get_opcodes()
+        if any(kind not in ("equal", "insert") for kind, *_ in steps):
+            return None
+        equal = [(a, b) for kind, _, _, a, b in steps if kind == "equal"]
+        near = words[max(equal[0][0] - _SHORTLY, 0):equal[0][0]] + [w for (_, a), (b, _) in zip(equal[:-1], equal[1:], strict=True) for w in words[a:b]]
+        extra = [w for kind, _, _, a, b in steps if kind == "insert" for w in words[a:b]]
+        return extra if DENIALS.isdisjoint(near) and OTHER_LICENSE.get(name, set()).isdisjoint(extra) else None
 
 
 def license_statements(docs: DataFrame, wordings: dict[str, str] = WORDINGS) -> DataFrame:
     """``doc_id, sentence, license, saved, other_words`` for every confirmed statement in ``docs``.
 
-    A sentence over several lines is
-    reported unless one line of the text states the same license. Each distinct sentence is judged once. A null or empty text has no sentences; a repeated sentence is
+    A sentence that states several licenses gives a row for each. One over several lines is reported unless one line of the text
+    states the same license. Each distinct sentence is judged once. A null or empty text has no sentences; a repeated sentence is
     reported once per row that holds it.
     """
     lines = F.split("text", _LINE_END)
@@ -108,12 +137,12 @@ def license_statements(docs: DataFrame, wordings: dict[str, str] = WORDINGS) ->
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(wordings)
         for batch in batches:
-            found = [(s, *matcher.match(s)) for s in batch.column("sentence").to_pylist()]
+            found = [(s, *statement) for s in batch.column("sentence").to_pylist() for statement in matcher.match(s)]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.string(), pa.float64(), pa.string()))],
                                              ["sentence", "license", "saved", "other_words"])
 
     judged = (sentences.select("sentence").distinct()
-              .mapInArrow(judge, "sentence string, license string, saved double, other_words string").where(F.col("license").isNotNull()))
+              .mapInArrow(judge, "sentence string, license string, saved double, other_words string"))
     found = tables.stored(sentences.join(judged, "sentence"), "license-statements")
     in_lines = found.where("not wrapped").select(F.col("row").alias("of_row"), F.col("license").alias("of_license"))
     known = F.col("wrapped") & (F.col("row") == F.col("of_row")) & (F.col("license") == F.col("of_license"))

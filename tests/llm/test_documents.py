@@ -188,6 +188,18 @@ def test_license_statements(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (5, "all-rights-reserved")}
 
 
+def test_several_licenses_and_denials(spark):
+    # statements made up for the test
+    rows = [(1, "Licensed under the MIT License or the Apache License, Version 2.0."), (2, "This file is not released under the MIT License."),
+            (3, "Licensed under the MIT License, not the Apache License, Version 2.0."),
+            (4, 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+            (5, "Released under the BSD 2-Clause License."), (6, "Mozilla Public License Version 2.0"), (7, "word " * 40_000 + "license"), (8, "All rights reserved."), (8, "All rights reserved.")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, license string")
+    found = sorted((r.doc_id, r.license) for r in licenses.license_statements(docs).collect())
+    assert found == [(1, "Apache-2.0"), (1, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (5, "BSD-2-Clause"), (6, "MPL-2.0"), (8, "all-rights-reserved"), (8, "all-rights-reserved")]
+    assert licenses.license_statements(docs.limit(0)).collect() == []
+
+
 def test_license_texts_and_headers(spark):
     # shortened license texts and headers, laid out for the test
     gnu = "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n" \
@@ -205,7 +217,9 @@ furnished to do so, subject to the following conditions:\n\nThe above copyright
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission."""],
         "GPL-3.0": [gnu.format(""), "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright"],
-        None: [gnu.format("Lesser "), "SPDX-License-Identifier: ISC\nmit"],
+        "LGPL-3.0": [gnu.format("Lesser ")],
+        "ISC": ["SPDX-License-Identifier: ISC\nmit"],
+        None: ["SPDX-License-Identifier: Zlib\nmit"],
     }
     rows = [(text, name) for name, group in texts.items() for text in group]
     found = licenses.license_statements(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")).collect()
