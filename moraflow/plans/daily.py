@@ -22,7 +22,7 @@ from moraflow.operators.matching import phone_pair_flags, qualified_service_line
 from moraflow.plans.common import resolve_run_date
 from moraflow.schemas import SERVICE_COLUMNS, TABLE_SCHEMAS
 from moraflow.session import run_dir
-from moraflow.sinks.snapshots import snapshot_write
+from moraflow.sinks.snapshots import publish_together, snapshot_write
 from moraflow.sources import archives
 from moraflow.sources.delta import parse_delta_lines
 from moraflow.sources.tables import Tables
@@ -113,13 +113,15 @@ def daily_service_update(spark: SparkSession, root: str, run_date=None, out: str
 
 def contact_update_for(t: Tables, day: dt.date, services: DataFrame, contacts: DataFrame,
                        out: str, verdict: dict | None = None, lines: DataFrame | None = None) -> DayOutcome:
-    """Service update, then the ordered contact rules over the updated services.
+    """Service update, then the ordered contact rules over the updated services. Both snapshots are published
+    together, for readers that need the services and contacts of the same load.
 
     Callers check the debtor ids first (``require_unique_debtors``), before they write anything."""
     outcome = apply_service_delta(t, day, services, out, verdict, lines)
     if outcome.applied:
         merged = t.spark.read.parquet(outcome.outputs["master_servicio"])
         restamp_and_write(t, day, merged, contacts, out, outcome)
+        publish_together(t.spark, out, day, {name: outcome.outputs[name] for name in ("master_servicio", "detalle_moroso")})
     return outcome
 
 

@@ -5,10 +5,15 @@ version folder, and the committer writes ``_SUCCESS`` only after every task's fi
 readers take the newest version that has ``_SUCCESS``: they see the whole previous snapshot or the
 whole new one, never a partial write. Rewriting D publishes a newer version; other dates are never
 touched and nothing is deleted.
+
+Tables that only make sense together are published together: ``publish_together`` names their folders in one
+file, and readers that go through ``published_together`` never see one table of a date beside another's
+older version.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable
@@ -64,3 +69,18 @@ def snapshot_dates(spark: SparkSession, base: str) -> list[str]:
     dates = [name.split("=", 1)[1] for name in storage.list_names(spark, base)
              if name.startswith("run_date=")]
     return [d for d in sorted(dates) if latest_version(spark, base, d) is not None]
+
+
+def publish_together(spark: SparkSession, base: str, run_date, folders: dict[str, str]) -> None:
+    """Make ``folders`` (a written folder per table name) the state of ``run_date``, all at once."""
+    storage.write_text(spark, f"{base.rstrip('/')}/published/{run_date}.json", json.dumps(folders, sort_keys=True))
+
+
+def published_dates(spark: SparkSession, base: str) -> list[str]:
+    """Run dates whose tables were published together, ascending."""
+    return [name[:-len(".json")] for name in storage.list_names(spark, f"{base.rstrip('/')}/published") if name.endswith(".json")]
+
+
+def published_together(spark: SparkSession, base: str, run_date) -> dict[str, str]:
+    """The folder of each table that belongs to the published state of ``run_date``."""
+    return json.loads(storage.read_text(spark, f"{base.rstrip('/')}/published/{run_date}.json"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +62,22 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created."""
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears at ``path`` at once, replacing an older one."""
+    staged = f"{path}.{uuid.uuid4().hex}.tmp"
+    fs, jpath = _fs(spark, staged)
+    stream = fs.create(jpath, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    replace(spark, staged, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
