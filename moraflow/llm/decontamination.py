@@ -9,6 +9,7 @@ is compared word for word.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -74,15 +75,15 @@ def _hits(docs: DataFrame, items: DataFrame, span: int, max_broadcast_rows: int)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``, any other columns): ``row`` (all its columns), ``n_words``,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``, any other columns): ``row`` (its columns ``keep``), ``n_words``,
     ``n_hit`` (words inside any stretch of ``span`` words that an item holds too) and ``items`` (their ids,
     sorted as strings).
 
     An item of fewer than ``span`` words is searched for as a whole; an item without words is not searched
     for. Items without an id count as one item named ``''``. A document without words is never hit.
     """
-    keyed = docs.select(F.struct("*").alias("row"), docs.doc_id.alias("doc_id"), F.xxhash64(docs.text).alias("mark"),
+    keyed = docs.select(F.struct(*keep).alias("row"), docs.doc_id.alias("doc_id"), F.xxhash64(docs.text).alias("mark"),
                         docs.text.alias("text"))
     items = (benchmark.select("item_id", words(F.col("text")).alias("words"))
              .withColumn("span", F.least(F.size("words"), F.lit(span))).where(F.col("span") > 0))
@@ -113,6 +114,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words lie in benchmark passages and which items they come from."""
     docs = tables.read(spark, folder, "documents").select("doc_id", "text")
-    found = contamination(docs, tables.read(spark, folder, "benchmark"))
+    found = contamination(docs, tables.read(spark, folder, "benchmark"), keep=["doc_id"])
     return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

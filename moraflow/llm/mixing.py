@@ -51,15 +51,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, cap: fl
             .select("source", "source_size", "n_docs", F.least(limit, F.col("weight") * F.col("level")).alias("target")))
 
 
-def sample_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, cap: float = CAP, seed: int = 0) -> DataFrame:
+def sample_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, cap: float = CAP, seed: int = 0,
+                  keep: Sequence[str] = ("*",)) -> DataFrame:
     """How often the mix takes each document.
 
-    ``docs`` has ``doc_id``, ``text``, ``source`` and any other columns. Returns ``row`` (all columns of the
-    document), ``size``, ``source_size``, ``target`` and ``copies``. Documents without words count nothing
-    towards the targets but are emitted at their source's rate like any other. Repeated rows are separate
+    ``docs`` has ``doc_id``, ``text``, ``source`` and any other columns. Returns ``row`` (the document's
+    columns ``keep``; leave the text out to keep it out of the shuffles), ``size``, ``source_size``, ``target`` and
+    ``copies``. Documents without words count nothing towards the targets but are emitted at their source's rate like any other. Repeated rows are separate
     documents; a null identifier sorts first. The result depends on the rows and ``seed`` only.
     """
-    sized = docs.select(F.struct("*").alias("row"), docs.source.alias("source"), docs.doc_id.alias("doc_id"),
+    sized = docs.select(F.struct(*keep).alias("row"), docs.source.alias("source"), docs.doc_id.alias("doc_id"),
                         text_size(docs.text).alias("size"), F.xxhash64(docs.text).alias("mark"))
     targets = broadcast_if_small(tables.stored(source_targets(sized.select("source", "size"), weights, cap), "targets")
                                  .withColumnRenamed("source", "of"))
@@ -90,5 +91,5 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, cap: float = CA
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, in words."""
     docs = tables.read(spark, folder, "documents").select("doc_id", "text", "source")
-    return (sample_copies(docs)
+    return (sample_copies(docs, keep=["doc_id"])
             .select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
