@@ -21,7 +21,7 @@ from moraflow.schemas import TABLE_SCHEMAS
 from moraflow.session import run_dir
 from moraflow.sinks import storage
 from moraflow.sinks.snapshots import snapshot_write
-from moraflow.sources import archives
+from moraflow.sources import archive_files
 from moraflow.sources.delta import parse_delta_lines, read_text_lines
 from moraflow.sources.tables import Tables
 
@@ -77,15 +77,15 @@ def run_landing_load(spark: SparkSession, root: str, landing: str, run_date=None
     t, out = Tables(spark, root), out or run_dir(spark, "landing_folder_load")
     mark("download_start", "download_end")  # the files are here already
     # the files that were checked are the files that are read, whatever lands meanwhile
-    debt = archives.read_landed_archives(spark, [f[0] for f in files[DEBT_FEED_POSITION]])
-    if archives.archive_status(debt).filter(~F.col("readable")).limit(1).count():
+    debt = archive_files.archive_directory(spark, [f[0] for f in files[DEBT_FEED_POSITION]], day)
+    if archive_files.archive_file_status(debt).filter(~F.col("readable")).limit(1).count():
         return daily.DayOutcome(day, applied=False, reason="debt archive cannot be read")
     lines = read_text_lines(spark, [f[0] for f in files[DELTA_FEED_POSITION]]).withColumn("run_date", F.lit(day))
     verdict = daily.validate_delta(parse_delta_lines(lines))
     if verdict["verdict"] != "ok":
         return daily.DayOutcome(day, applied=False, reason="delta failed validation")
     updates.require_unique_debtors(t.moroso)
-    debt_lines = snapshot_write(archives.archive_lines(debt), f"{out}/debt_lines", day)
+    debt_lines = snapshot_write(archive_files.archive_file_lines(debt), f"{out}/debt_lines", day)
     mark("unzip_end", "debt_start")
     if debt_step is not None:
         debt_step(spark.read.parquet(debt_lines), day)
