@@ -64,7 +64,7 @@ def restamp_contacts(contacts: DataFrame, debtors: DataFrame, pair_flags: DataFr
     others = collapse_copies(contacts.filter(~is_phone_contact()), ["detalle_id"], all_columns=False)
     other_rows = others.select(
         *contact_cols, "copies", F.lit(None).cast("bigint").alias("cod_luna"),
-        F.lit(None).cast("string").alias("telef"),
+        F.lit(None).cast(phones.schema["telef"].dataType).alias("telef"),
         F.col("tipo_estado").alias("status_before"), F.col("tipo_estado").alias("status_after"),
         *[F.lit(False).alias(r.flag) for r in rules])
     return phone_rows.unionByName(other_rows)

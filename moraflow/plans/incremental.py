@@ -19,7 +19,7 @@ from moraflow.plans.backfill import DatePlan, date_plan, replay_dates, valid_rul
 from moraflow.session import run_dir
 from moraflow.sinks.snapshots import publish_together, published_dates, published_together, snapshot_write
 from moraflow.sources.delta import parse_delta_lines
-from moraflow.sources.tables import Tables
+from moraflow.sources.tables import Tables, key_type
 
 _KEY_TYPES = "cod_sistema smallint, cod_cliente bigint, k_cuenta string, k_servicio string"
 _SCHEMAS = {
@@ -30,13 +30,17 @@ _SCHEMAS = {
 }
 
 
+def _schema(spark: SparkSession, name: str) -> str:
+    return _SCHEMAS[name].replace("string", key_type(spark))
+
+
 def _stored(spark: SparkSession, out: str, name: str, before: dt.date | None = None) -> DataFrame:
     """Table ``name`` of all published dates (those before ``before``), with each row's ``run_date``."""
     dates = [d for d in published_dates(spark, out) if before is None or d < str(before)]
     folders = [f for f in (published_together(spark, out, d).get(name) for d in dates) if f]
     if not folders:
-        return spark.createDataFrame([], f"{_SCHEMAS[name]}, run_date date")
-    return (spark.read.schema(f"{_SCHEMAS[name]}, run_date date, version string")
+        return spark.createDataFrame([], f"{_schema(spark, name)}, run_date date")
+    return (spark.read.schema(f"{_schema(spark, name)}, run_date date, version string")
             .option("basePath", f"{out}/{name}").parquet(*folders).drop("version"))
 
 
@@ -47,7 +51,7 @@ def begin(t: Tables, out: str, dates: list[dt.date]) -> None:
     lines = replay.phone_lines(t.master_servicio, t.master_cuenta, t.master_cliente, t.core_sistema, t.moroso, done.events)
     lines = lines.withColumn("s0", F.when(F.col("evs").isNull(), F.col("s0")).otherwise(F.element_at("evs", -1)["state"])).drop("evs")
     folders = {"lines": snapshot_write(lines, f"{out}/lines", as_of)}
-    stored = spark.read.schema(_SCHEMAS["lines"]).parquet(folders["lines"])
+    stored = spark.read.schema(_schema(spark, "lines")).parquet(folders["lines"])
     folders["counts"] = snapshot_write(incremental.line_counts(stored, valid_rule_states(t)), f"{out}/counts", as_of)
     day_before = replay.status_as_of(F.col("trace"), F.col("status_start"), F.lit(as_of - dt.timedelta(days=1)))
     contacts = done.folded.select("detalle_id", "moroso", "cod_luna", incremental.contact_phone().alias("telefono"),
@@ -68,10 +72,10 @@ def load_date(t: Tables, out: str, day: dt.date, accepted: DataFrame, arrived: D
     spark = t.spark
     delta = accepted.select(*replay._keyed(accepted), F.col("cod_estado").alias("state")).dropDuplicates(list(replay.KEY))
     folders = {"states": snapshot_write(delta, f"{out}/states", day)}
-    delta = spark.read.schema(_SCHEMAS["states"]).parquet(folders["states"])
+    delta = spark.read.schema(_schema(spark, "states")).parquet(folders["states"])
     changes = incremental.count_changes(_stored(spark, out, "lines", day), _stored(spark, out, "states", day), delta, valid_rule_states(t))
     folders["counts"] = snapshot_write(changes, f"{out}/counts", day)
-    changes = spark.read.schema(_SCHEMAS["counts"]).parquet(folders["counts"])
+    changes = spark.read.schema(_schema(spark, "counts")).parquet(folders["counts"])
 
     counts = _stored(spark, out, "counts", day).drop("run_date")
     affected = incremental.affected_contacts(_stored(spark, out, "contacts", day), incremental.regrouped_pairs(counts, changes))
