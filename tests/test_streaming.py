@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch computation, also when files land in steps across restarts."""
 
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moraflow.plans import backfill, feeds, reference_sql as ref
+from moraflow.sinks.snapshots import snapshot_dates, snapshot_read
 from moraflow.sources.tables import Tables
 from moraflow.streaming import jobs
 from tests.compare import assert_same, rows_of_spark
@@ -44,6 +46,14 @@ def run_dates(source: str, name: str):
                       .column("run_date").to_pylist()))
 
 
+def stored_once(spark, out: str, source: str) -> bool:
+    """Each date's contact snapshot is whole, though the newest state holds few rows more than one date has."""
+    folder = max(Path(out).glob("state/batch_id=*/*/detalle_moroso"), key=lambda p: int(p.parts[-3].split("=")[1]))
+    contacts, dates = Tables(spark, source).detalle_moroso.count(), snapshot_dates(spark, str(folder))
+    assert len(dates) > 2 and {snapshot_read(spark, str(folder), d).count() for d in dates} == {contacts}
+    return spark.read.parquet(str(folder)).count() < 2 * contacts
+
+
 def test_arrival_gate_stream_equals_batch(spark, sf001, scratch):
     assert_same(jobs.arrival_gate_stream(spark, sf001, out=scratch + "/gate"), sf001, ref.ARRIVAL_GATE_STREAM_SQL)
 
@@ -101,6 +111,7 @@ def test_feed_stream_apply_with_archives_first_and_a_lost_commit(spark, tiny, sc
     land(tiny, root, "servicio_delta_lines", dates[:6])
     first = rows_of_spark(jobs.feed_stream_apply(spark, root, out=out))
     assert any(r[3] is not None for r in first)
+    assert stored_once(spark, out, tiny)
     commits = os.path.join(out, "checkpoint", "commits")
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
     for name in (last, f".{last}.crc"):  # as if the job had died before it could commit the batch
