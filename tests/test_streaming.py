@@ -160,6 +160,7 @@ def test_polling_applies_files_that_land_while_it_runs(spark, tiny, scratch):
     dates, archives = run_dates(tiny, "servicio_delta_lines")[:9], run_dates(tiny, "debt_archives")[:10]
     whole = landing_root(tiny, scratch + "/whole", {"servicio_delta_lines": dates, "debt_archives": archives})
     expected = jobs.polling_load_stream(spark, whole, out=scratch + "/at-once")
+    assert stored_once(spark, scratch + "/at-once", tiny)
     changed = {r.run_date: r["count"] for r in backfill.daily_changed_contacts(spark, whole).groupBy("run_date").count().collect()}
     plan = backfill.date_plan(Tables(spark, whole))
     for r in expected.collect():
