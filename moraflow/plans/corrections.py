@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraflow.plans import backfill
+from moraflow.session import shuffles_released
 from moraflow.sinks.snapshots import snapshot_read
 from moraflow.sources import archives
 from moraflow.sources.tables import Tables
@@ -61,7 +62,8 @@ def reload_from(t: Tables, applied: list[dt.date], corrected_dates: list[dt.date
     lines = t.servicio_delta_lines.filter(F.col("run_date").isin(*unchanged)).unionByName(corrected)
     plan = backfill.DatePlan(sorted([*unchanged, *corrected_dates]), [])
     result = backfill.replay_dates(t, plan, services, contacts, lines)
-    result.folded.write.parquet(f"{out}/contact_reload")
-    result.folded = spark.read.parquet(f"{out}/contact_reload")
-    backfill.write_snapshots(spark, t, result, services, out)
+    with shuffles_released(spark):
+        result.folded.write.option("compression", "zstd").parquet(f"{out}/contact_reload")
+        result.folded = spark.read.parquet(f"{out}/contact_reload")
+        backfill.write_snapshots(spark, t, result, services, out)
     return result

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from moraflow.operators import validation
 from moraflow.plans import backfill, corrections
-from moraflow.sinks.snapshots import latest_version
+from moraflow.sinks.snapshots import latest_version, snapshot_read
 from moraflow.sources.delta import parse_delta_lines
 from moraflow.sources.tables import Tables
 from tests.compare import rows_of_spark
@@ -39,6 +39,10 @@ def test_reload_equals_replaying_everything(spark, tiny, scratch):
         return len(list((Path(scratch) / f"out/detalle_moroso/run_date={day}").glob("version=*")))
 
     assert {versions(d) for d in before} == {1} and {versions(d) for d in after} == {2} and latest_version(spark, f"{scratch}/out/detalle_moroso", dates[0])
+    # both replays store a row again only when it changes
+    contacts = t.detalle_moroso.count()
+    assert spark.read.parquet(f"{scratch}/out/detalle_moroso").count() < 4 * contacts
+    assert {snapshot_read(spark, f"{scratch}/out/detalle_moroso", d).count() for d in (*before, *after, *dates)} == {contacts}
 
 
 def test_without_a_correctable_date_nothing_changes(spark, tiny, scratch, monkeypatch):
