@@ -215,3 +215,15 @@ def test_a_replaced_file_is_read_again_once(spark, tiny, scratch):
     assert [tuple(r)[1:] for r in run().outcomes().collect()] == [("waiting", "no_delta", 0)]
     write("DELTA.txt", delta + delta)
     assert [tuple(r)[1:] for r in run().outcomes().collect()] == [("failed", "keys", 0)]
+
+
+def test_landed_files_of_several_dates_store_unchanged_rows_once(spark, tiny, scratch):
+    lines, archives = (pq.read_table(f"{tiny}/{name}.parquet").to_pylist() for name in ("servicio_delta_lines", "debt_archives"))
+    for day in backfill.date_plan(Tables(spark, tiny)).applied[:4]:
+        os.makedirs(f"{scratch}/landing/{day}")
+        own = sorted((r["path"], r["line_no"], r["line"]) for r in lines if r["run_date"] == day)
+        Path(f"{scratch}/landing/{day}/DELTA.txt").write_bytes("".join(line + "\r\n" for *_, line in own).encode())
+        Path(f"{scratch}/landing/{day}/DEBT.zip").write_bytes(next(r["content"] for r in archives if r["run_date"] == day))
+    feed = jobs.landed_feed_stream(spark, tiny, f"{scratch}/landing", out=f"{scratch}/out", interval="1 second")
+    assert {r.outcome for r in feed.outcomes().collect()} == {"applied"}
+    assert stored_once(spark, f"{scratch}/out", tiny)
