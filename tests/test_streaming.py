@@ -47,10 +47,14 @@ def run_dates(source: str, name: str):
 
 
 def stored_once(spark, out: str, source: str) -> bool:
-    """Each date's contact snapshot is whole, though the newest state holds few rows more than one date has."""
+    """Each date's contact snapshot is whole, though the newest state holds few rows more than one date has, and beside the snapshots
+    only the contacts that changed."""
     folder = max(Path(out).glob("state/batch_id=*/*/detalle_moroso"), key=lambda p: int(p.parts[-3].split("=")[1]))
     contacts, dates = Tables(spark, source).detalle_moroso.count(), snapshot_dates(spark, str(folder))
     assert len(dates) > 2 and {snapshot_read(spark, str(folder), d).count() for d in dates} == {contacts}
+    assert {p.name for p in folder.parent.iterdir() if p.is_dir()} == {"master_servicio", "detalle_moroso", "contact_replay"}
+    changes = spark.read.parquet(f"{folder.parent}/contact_replay")
+    assert changes.columns == ["detalle_id", "trace"] and changes.filter(F.size("trace") == 0).isEmpty()
     return spark.read.parquet(str(folder)).count() < 2 * contacts
 
 
