@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch computation, also when files land in steps across restarts."""
 
+import datetime as dt
 import os
+import zipfile
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from moraflow.plans import backfill, feeds, reference_sql as ref
+from moraflow.schemas import TABLE_SCHEMAS
 from moraflow.sinks.snapshots import snapshot_dates, snapshot_read
 from moraflow.sources.tables import Tables
 from moraflow.streaming import jobs
+from moraflow.streaming.landed_files import LandedFilesReader
 from tests.compare import assert_same, rows_of_spark
 
 STATIC = ("core_sistema", "core_estado_servicio", "master_cliente", "master_cuenta", "master_servicio",
@@ -231,3 +235,39 @@ def test_landed_files_of_several_dates_store_unchanged_rows_once(spark, tiny, sc
     feed = jobs.landed_feed_stream(spark, tiny, f"{scratch}/landing", out=f"{scratch}/out", interval="1 second")
     assert {r.outcome for r in feed.outcomes().collect()} == {"applied"}
     assert stored_once(spark, f"{scratch}/out", tiny)
+
+
+def test_small_landed_files_share_a_task(scratch):
+    os.makedirs(f"{scratch}/2025-06-02")
+    for n in range(200):
+        Path(f"{scratch}/2025-06-02/{n}.txt").write_text(f"line {n}\n")
+    reader = LandedFilesReader(scratch)
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(tasks) < 10
+    assert sorted(row[5] for task in tasks for row in reader.read(task) if row[4]) == sorted(f"line {n}" for n in range(200))
+
+
+def test_states_that_no_longer_count_do_not_pile_up(spark, scratch):
+    day = dt.date(2025, 6, 2)
+    rows = {
+        "core_sistema": [(1, "one")], "core_estado_servicio": [(s, "state", True) for s in (10, 20, 30)],
+        "master_cliente": [(1, 5, 70, None, None)], "master_cuenta": [(1, 5, "A1", None)],
+        "master_servicio": [(1, 5, "A1", "S1", 10, "987654321", None, None)],
+        "moroso": [(900, 70, None, None)], "detalle_moroso": [(1, 900, "987654321", 1, 1, None)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, TABLE_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    os.makedirs(f"{scratch}/landing/{day}")
+    with zipfile.ZipFile(f"{scratch}/landing/{day}/DEBT.zip", "w") as archive:
+        archive.writestr("DEBT.txt", "header\r\n")
+    states = [20, 30, 20, 30]
+
+    def replace(query):
+        query.processAllAvailable()
+        if states:
+            Path(f"{scratch}/landing/{day}/DELTA.txt").write_text(f"1|5|A1|S1|{states.pop(0)}\n")
+        return not states and not query.processAllAvailable()
+
+    feed = jobs.landed_feed_stream(spark, scratch, f"{scratch}/landing", out=f"{scratch}/out", interval="1 second", stop=replace)
+    assert len(list(Path(f"{scratch}/out").glob("state/batch_id=*/*/detalle_moroso"))) == 2
+    assert [tuple(r) for r in feed.changes().collect()] == [(1, 1, 8, 1)]
